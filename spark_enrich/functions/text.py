@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spark_enrich import schemas
+from spark_enrich.functions.names import normalize_name_udf
 
 
 def _col(c: Column | str) -> Column:
@@ -56,22 +53,6 @@ def fallback_record(title: Column | str, schema: T.StructType = schemas.FUND_DAT
     return F.struct(*fields)
 
 
-_NOT_LETTER_OR_DIGIT = regex.compile(r"[^\p{L}\p{N}]+")
-
-
-def _normal_form(name: str | None) -> str | None:
-    if name is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", name)
-    without_marks = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return _NOT_LETTER_OR_DIGIT.sub(" ", without_marks.lower()).strip()
-
-
-@F.pandas_udf(T.StringType())
-def _normalize_name_udf(names: pd.Series) -> pd.Series:
-    return names.map(_normal_form, na_action="ignore")
-
-
 def normalize_name(name: Column | str) -> Column:
     """Accent-, case-, punctuation- and space-insensitive form of a name.
 
@@ -82,7 +63,7 @@ def normalize_name(name: Column | str) -> Column:
     Unicode decomposition has no built-in SQL function, so this runs as a vectorized
     pandas UDF; apply it to distinct names where possible.
     """
-    return _normalize_name_udf(_col(name))
+    return normalize_name_udf(_col(name))
 
 
 def trigrams(form: Column | str) -> Column:
