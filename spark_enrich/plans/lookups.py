@@ -13,6 +13,7 @@ from spark_enrich.functions.text import lookup_url
 from spark_enrich.operators import joins, lookups
 from spark_enrich.plans.inputs import read_company_nodes, read_organizations
 from spark_enrich.session import fresh_dir
+from spark_enrich.sources import fetch
 from spark_enrich.sources.tables import read_table
 
 RESPONSE_COLUMNS = ("fetch_id", "url", "status", "fetched_at", "body")
@@ -249,3 +250,13 @@ def enrichment_coverage_report(spark: SparkSession, root: str) -> DataFrame:
         "listing", "n_companies", "n_matched", "n_details", "n_links",
         F.coalesce(F.col("n_links_resolved"), F.lit(0)).cast("bigint").alias("n_links_resolved"),
     )
+
+
+def fetch_json_by_url(spark: SparkSession, root: str, tasks: int = 8) -> DataFrame:
+    """Fetch every distinct detail and fund URL the companies need, once, into a stored table.
+
+    Returns ``url, status, fetched_at, body, error``; a URL that could not be reached has
+    a null status and the error text.
+    """
+    urls = _needed_urls(spark, root).select("url")
+    return fetch.fetch_json_by_url(spark, urls, fresh_dir(spark, "responses"), tasks=tasks)
