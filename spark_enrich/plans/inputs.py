@@ -33,13 +33,13 @@ def tagged_companies(pages: DataFrame) -> DataFrame:
     """Current and divested companies as one bag, ``isDivestment`` set from the listing.
 
     Each listing is read as its own source, tagged with its constant (replacing any
-    ``isDivestment`` in the node) and the two are concatenated, duplicates kept.
+    ``isDivestment`` in the node) and the two are concatenated, duplicates kept. Pages of
+    the divestments listing give ``'true'``; every other page gives ``'false'``.
     """
-    parts = []
-    for listing, flag in schemas.DIVESTMENT_FLAG.items():
-        source = company_nodes(pages.where(F.col("listing") == listing))
-        parts.append(records.tag_source(source, "isDivestment", flag))
-    return records.union_all(*parts)
+    divested = F.coalesce(F.col("listing") == schemas.LISTING_DIVESTED, F.lit(False))
+    current = records.tag_source(company_nodes(pages.where(~divested)), "isDivestment", "false")
+    sold = records.tag_source(company_nodes(pages.where(divested)), "isDivestment", "true")
+    return records.union_all(current, sold)
 
 
 def read_tagged_companies(spark: SparkSession, root: str) -> DataFrame:

@@ -105,10 +105,10 @@ FUND_PAYLOAD_PATH = "$.result.data.sanityFund"
 LOOKUP_URL_PREFIX = "https://portal.example/page-data"
 LOOKUP_URL_SUFFIX = "page-data.json"
 
-# Listing names of the page table and the discriminator each one sets.
+# Listing names of the page table. Pages of the divested listing are tagged
+# isDivestment 'true'; all other pages 'false'.
 LISTING_CURRENT = "portfolio"
 LISTING_DIVESTED = "divestments"
-DIVESTMENT_FLAG = {LISTING_CURRENT: "false", LISTING_DIVESTED: "true"}
 
 
 def path_segments(path: str) -> list[str]:
