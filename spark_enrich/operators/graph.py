@@ -7,8 +7,9 @@ one row per member, not one per pair.
 Each round propagates the smallest label through the keys (node -> key -> node, two
 aggregations with partial aggregation, so a hot key is combined per partition before the
 shuffle), then shortcuts every label to its label's label (pointer jumping), which
-shortens long chains exponentially. Labels are checkpointed to the shared checkpoint
-folder after each round, cutting the lineage, and the loop ends when no label changes.
+shortens long chains exponentially. Each round's labels are stored in the shared work
+folder, cutting the lineage; the same write counts the labels that changed, and the loop
+ends after a round in which none did.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_enrich.session import work_dir
+from spark_enrich.operators.storage import store
 
 
 def connected_components(
@@ -34,26 +35,25 @@ def connected_components(
     Raises if the labels have not settled after ``max_rounds`` rounds rather than
     returning a partial answer.
     """
-    work_dir(nodes.sparkSession)
     m = memberships.select(F.col(node_col).alias("n"), F.col(key_col).alias("k")).where(
         F.col("n").isNotNull() & F.col("k").isNotNull()
     ).distinct()
-    m = m.checkpoint(eager=True)
-    labels = nodes.select(F.col(node_col).alias("n"), F.col(node_col).alias("label")).checkpoint(eager=True)
+    m = store(m, "component-memberships").df
+    labels = store(nodes.select(F.col(node_col).alias("n"), F.col(node_col).alias("label")), "component-labels").df
     for _ in range(max_rounds):
         key_label = m.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         offered = m.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("offer"))
         stepped = labels.join(offered, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+            "n", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
         )
         parent = stepped.select(F.col("n").alias("p"), F.col("label").alias("plabel"))
         jumped = stepped.join(parent, stepped["label"] == parent["p"], "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
+            "n", "old", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
         )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
+        changed = F.sum((F.col("label") != F.col("old")).cast("long"))
+        stored = store(jumped, "component-labels", metrics={"changed": changed}, drop=("old",))
+        labels = stored.df
+        if not stored.metrics["changed"]:
             sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
             out = labels.join(sizes, "label")
             return out.select(F.col("n").alias(node_col), F.col("label").alias("component"), "size")

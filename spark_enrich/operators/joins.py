@@ -13,35 +13,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_enrich.operators.sketches import heavy_hitters
-from spark_enrich.session import work_dir
+from spark_enrich.operators.storage import store
 
 # Largest side, in bytes of JSON text, that is ever broadcast.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def measured_size(df: DataFrame) -> tuple[int, int]:
-    """Rows and approximate bytes (JSON text of each row) of a DataFrame; one action."""
-    row = df.agg(
-        F.count("*").alias("n"),
-        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))), F.lit(0)).alias("b"),
-    ).first()
-    return int(row["n"]), int(row["b"])
-
-
-def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+def bounded_broadcast(
+    df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES, *, name: str = "broadcast-side"
+) -> tuple[DataFrame, bool]:
     """Store a side once, measure it, and mark it for broadcast only if it is small.
 
-    The side is checkpointed to the shared checkpoint folder, so the measurement and the
-    join read the same stored rows and the lineage above is cut. Returns the stored side
-    (with a broadcast hint when it fits) and whether it was hinted. Beyond ``max_bytes``
-    the caller's join falls back to a shuffle join.
+    The side is written to the shared work folder while its rows and bytes are counted
+    (one job), so the join reads the stored rows and the lineage above is cut. Returns the
+    stored side (with a broadcast hint when it fits in ``max_bytes``) and whether it was
+    hinted; beyond the limit the caller's join runs as a shuffle join.
     """
-    work_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
-    _, size = measured_size(stored)
-    if size <= max_bytes:
-        return F.broadcast(stored), True
-    return stored, False
+    stored = store(df, name)
+    if stored.bytes <= max_bytes:
+        return F.broadcast(stored.df), True
+    return stored.df, False
 
 
 def salted_join(
@@ -110,7 +101,7 @@ def semi_join_ignore_case(
     the limit it is a shuffle semi join, whose skewed partitions adaptive execution splits.
     """
     keys = keys_from.select(F.lower(F.col(key_col)).alias("__key")).where(F.col("__key").isNotNull()).distinct()
-    keys, _ = bounded_broadcast(keys, max_broadcast_bytes)
+    keys, _ = bounded_broadcast(keys, max_broadcast_bytes, name="match-keys")
     return big.join(keys, F.lower(F.col(big_col)) == F.col("__key"), "left_semi")
 
 
@@ -122,6 +113,7 @@ def left_join_ignore_case(
     *,
     struct_name: str | None = None,
     right_fields: list[str] | None = None,
+    broadcast_right: bool = False,
     hot_fraction: float = 0.01,
     salts: int = 32,
 ) -> DataFrame:
@@ -129,13 +121,17 @@ def left_join_ignore_case(
 
     With ``struct_name``, the right side's ``right_fields`` are nested into one struct
     column after the join, so a left row without a match gets a struct whose fields are
-    all null (written as ``{}``), not a null struct. Hot names are salted
-    (:func:`salted_join`).
+    all null (written as ``{}``), not a null struct. ``broadcast_right`` (for a right side
+    whose size has been checked) makes it a broadcast hash join, where no key is ever
+    gathered in one task; otherwise hot names are salted (:func:`salted_join`).
     """
     right_fields = right_fields or [c for c in right.columns]
     l = left.withColumn("__lkey", F.lower(F.col(left_col)))
     r = right.select(F.lower(F.col(right_col)).alias("__rkey"), *[F.col(c).alias(f"__r_{c}") for c in right_fields])
-    joined = salted_join(l, r, "__lkey", "__rkey", "left", hot_fraction=hot_fraction, salts=salts)
+    if broadcast_right:
+        joined = l.join(F.broadcast(r), F.col("__lkey") == F.col("__rkey"), "left")
+    else:
+        joined = salted_join(l, r, "__lkey", "__rkey", "left", hot_fraction=hot_fraction, salts=salts)
     if struct_name:
         nested = F.struct(*[F.col(f"__r_{c}").alias(c) for c in right_fields]).alias(struct_name)
         return joined.select(*[F.col(c) for c in left.columns], nested)
@@ -180,12 +176,14 @@ def broadcast_lookup(
 ) -> DataFrame:
     """Look ``main_key`` up in a table with unique keys; null on a miss.
 
-    The side is checked for duplicate keys (the job fails if there are any), stored,
-    measured, and broadcast when small; otherwise it is joined by shuffle.
+    The side is checked for duplicate keys (the job fails if there are any), stored and
+    measured in one job, and broadcast when small; otherwise it is joined by shuffle.
     """
     table = unique_key_table(side.where(F.col(key_col).isNotNull()), key_col, [value_col])
     table, _ = bounded_broadcast(
-        table.select(F.col(key_col).alias("__lkey"), F.col(value_col).alias("__lval")), max_broadcast_bytes
+        table.select(F.col(key_col).alias("__lkey"), F.col(value_col).alias("__lval")),
+        max_broadcast_bytes,
+        name="lookup-table",
     )
     joined = main.join(table, main_key == F.col("__lkey"), "left")
     return joined.select(*[F.col(c) for c in main.columns], F.col("__lval").alias(out_col))

@@ -126,7 +126,7 @@ def lookup_array_elements(
     table = fund_table.select(
         F.col("url").alias("__furl"), F.col("parsed").alias("__fparsed"), F.col("record").alias("__frec")
     )
-    table, _ = bounded_broadcast(table, max_broadcast_bytes)
+    table, _ = bounded_broadcast(table, max_broadcast_bytes, name="fund-table")
     links = companies.select(*[F.col(c) for c in id_cols], F.posexplode(F.col(links_col)).alias("__lpos", "__link"))
     links = links.withColumn("__lurl", lookup_url(F.col("__link.path")))
     resolved = links.join(table, F.col("__lurl") == F.col("__furl"), "left")

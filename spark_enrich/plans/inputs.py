@@ -25,8 +25,22 @@ def company_nodes(pages: DataFrame) -> DataFrame:
     return nodes.select(*keep, "pos", *[F.col(f"node.{f}").alias(f) for f in schemas.COMPANY_FIELDS])
 
 
+def read_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The listing page table, spread over at least as many partitions as there are cores.
+
+    A page holds up to thousands of company nodes in one JSON document, so the page table
+    is small in rows but heavy to parse; a small file would otherwise be parsed by a single
+    task. Tables that already come in enough partitions are left as they are.
+    """
+    pages = read_table(spark, root, "company_pages", "page_id", "listing", "fetched_at", "body")
+    parallelism = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < parallelism:
+        pages = pages.repartition(parallelism)
+    return pages
+
+
 def read_company_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return company_nodes(read_table(spark, root, "company_pages", "page_id", "listing", "fetched_at", "body"))
+    return company_nodes(read_pages(spark, root))
 
 
 def tagged_companies(pages: DataFrame) -> DataFrame:
@@ -43,7 +57,7 @@ def tagged_companies(pages: DataFrame) -> DataFrame:
 
 
 def read_tagged_companies(spark: SparkSession, root: str) -> DataFrame:
-    return tagged_companies(read_table(spark, root, "company_pages", "page_id", "listing", "fetched_at", "body"))
+    return tagged_companies(read_pages(spark, root))
 
 
 def organizations(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
