@@ -8,8 +8,8 @@ Each round propagates the smallest label through the keys (node -> key -> node,
 aggregations with partial aggregation, so a hot key is combined per partition before the
 shuffle), then shortcuts every label to its label's label (pointer jumping), which
 shortens long chains exponentially. Each round's labels are stored in the shared work
-folder, cutting the lineage; the same write counts the labels that changed, and the loop
-ends after a round in which none did.
+folder with a flag for the labels that changed, cutting the lineage; the loop ends after
+a round in which none did.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def connected_components(
     m = memberships.select(F.col(node_col).alias("n"), F.col(key_col).alias("k")).where(
         F.col("n").isNotNull() & F.col("k").isNotNull()
     ).distinct()
-    m = store(m, "component-memberships").df
-    labels = store(nodes.select(F.col(node_col).alias("n"), F.col(node_col).alias("label")), "component-labels").df
+    m = store(m, "component-memberships")
+    labels = store(nodes.select(F.col(node_col).alias("n"), F.col(node_col).alias("label")), "component-labels")
     for _ in range(max_rounds):
         key_label = m.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         offered = m.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("offer"))
@@ -50,10 +50,9 @@ def connected_components(
         jumped = stepped.join(parent, stepped["label"] == parent["p"], "left").select(
             "n", "old", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
         )
-        changed = F.sum((F.col("label") != F.col("old")).cast("long"))
-        stored = store(jumped, "component-labels", metrics={"changed": changed}, drop=("old",))
-        labels = stored.df
-        if not stored.metrics["changed"]:
+        stored = store(jumped.select("n", "label", (F.col("label") != F.col("old")).alias("changed")), "component-labels")
+        labels = stored.select("n", "label")
+        if stored.where(F.col("changed")).isEmpty():
             sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
             out = labels.join(sizes, "label")
             return out.select(F.col("n").alias(node_col), F.col("label").alias("component"), "size")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_enrich.operators.sketches import heavy_hitters
-from spark_enrich.operators.storage import store
+from spark_enrich.operators.storage import fits_in, store
 
 # Largest side, in bytes of JSON text, that is ever broadcast.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -22,17 +22,17 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 def bounded_broadcast(
     df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES, *, name: str = "broadcast-side"
 ) -> tuple[DataFrame, bool]:
-    """Store a side once, measure it, and mark it for broadcast only if it is small.
+    """Store a side once, check its size, and mark it for broadcast only if it is small.
 
-    The side is written to the shared work folder while its rows and bytes are counted
-    (one job), so the join reads the stored rows and the lineage above is cut. Returns the
-    stored side (with a broadcast hint when it fits in ``max_bytes``) and whether it was
-    hinted; beyond the limit the caller's join runs as a shuffle join.
+    The side is written to the shared work folder, so the join reads the stored rows and
+    the lineage above is cut; the size check reads at most a bounded prefix of the stored
+    rows. Returns the stored side (with a broadcast hint when it fits in ``max_bytes``)
+    and whether it was hinted; beyond the limit the caller's join is a shuffle join.
     """
     stored = store(df, name)
-    if stored.bytes <= max_bytes:
-        return F.broadcast(stored.df), True
-    return stored.df, False
+    if fits_in(stored, max_bytes):
+        return F.broadcast(stored), True
+    return stored, False
 
 
 def salted_join(
@@ -176,8 +176,8 @@ def broadcast_lookup(
 ) -> DataFrame:
     """Look ``main_key`` up in a table with unique keys; null on a miss.
 
-    The side is checked for duplicate keys (the job fails if there are any), stored and
-    measured in one job, and broadcast when small; otherwise it is joined by shuffle.
+    The side is checked for duplicate keys (the job fails if there are any), stored,
+    measured, and broadcast when small; otherwise it is joined by shuffle.
     """
     table = unique_key_table(side.where(F.col(key_col).isNotNull()), key_col, [value_col])
     table, _ = bounded_broadcast(

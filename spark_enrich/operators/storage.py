@@ -1,30 +1,22 @@
-"""Stored intermediate tables: the lineage cut and size measurement in one job.
+"""Stored intermediate tables: lineage cuts and bounded size checks.
 
 A stored table is written as Parquet under the shared work folder (the cluster's
 ``spark.checkpoint.dir``) and read back, so later stages read stored rows instead of
 recomputing the plan above, and a lost executor only costs the tasks of the stage it was
-running. The write also counts the rows and their approximate bytes through an
-observation, so deciding whether the table may be broadcast needs no extra pass.
+running. :func:`fits_in` then decides from the stored rows whether a table is small
+enough to broadcast, reading at most as many rows as could fit under the limit.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spark_enrich.session import fresh_dir
 
-
-@dataclass(frozen=True)
-class StoredTable:
-    df: DataFrame
-    path: str
-    rows: int
-    bytes: int
-    metrics: dict
+# Smallest size counted for a row, so a limit in bytes bounds the rows to read.
+ROW_OVERHEAD_BYTES = 16
 
 
 def _approx_bytes(field: T.StructField) -> Column:
@@ -38,33 +30,25 @@ def _approx_bytes(field: T.StructField) -> Column:
 
 def row_bytes(df: DataFrame) -> Column:
     """Approximate in-memory size of a row: string bytes, JSON size of nested values, 8 otherwise."""
-    total = F.lit(16)
+    total = F.lit(ROW_OVERHEAD_BYTES)
     for field in df.schema.fields:
         total = total + _approx_bytes(field)
     return total
 
 
-def store(
-    df: DataFrame,
-    name: str,
-    *,
-    path: str | None = None,
-    metrics: dict[str, Column] | None = None,
-    drop: tuple[str, ...] = (),
-) -> StoredTable:
-    """Write ``df`` to Parquet under the shared work folder, measured, and read it back.
+def store(df: DataFrame, name: str, *, path: str | None = None) -> DataFrame:
+    """Write ``df`` to Parquet in a new folder under the shared work folder and read it back."""
+    target = path or fresh_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def fits_in(df: DataFrame, max_bytes: int) -> bool:
+    """Whether ``df`` holds at most ``max_bytes`` (by :func:`row_bytes`); reads a bounded prefix.
 
-    ``metrics`` are further aggregate expressions observed in the same job (for example a
-    count of changed rows); ``drop`` lists columns used only by those metrics.
+    Every row counts at least ``ROW_OVERHEAD_BYTES``, so a table under the limit has fewer
+    than ``max_bytes // ROW_OVERHEAD_BYTES + 1`` rows: only that many are ever read.
     """
-    spark = df.sparkSession
-    target = path or fresh_dir(spark, name)
-    obs = Observation(f"{name}-metrics")
-    kept = df.drop(*drop)
-    extra = [expr.alias(key) for key, expr in (metrics or {}).items()]
-    measured = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(kept)).alias("bytes"), *extra)
-    measured.drop(*drop).write.mode("errorifexists").parquet(target)
-    got = obs.get
-    return StoredTable(
-        spark.read.parquet(target), target, int(got["rows"] or 0), int(got["bytes"] or 0), dict(got)
-    )
+    cap = max_bytes // ROW_OVERHEAD_BYTES + 1
+    row = df.limit(cap).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes(df)).alias("b")).first()
+    return row["n"] < cap and (row["b"] or 0) <= max_bytes

@@ -184,3 +184,77 @@ def enrich_companies(root: str) -> list[str]:
             rec = dict(base, organizationData=org, organisationDetails=det, fundData=fund_data)
             lines.append(gson_like(rec))
     return lines
+
+
+def normal_form(name):
+    import unicodedata
+
+    import regex
+
+    if name is None:
+        return None
+    d = "".join(ch for ch in unicodedata.normalize("NFKD", name) if not unicodedata.combining(ch))
+    return regex.sub(r"[^\p{L}\p{N}]+", " ", d.lower()).strip()
+
+
+def grams(form):
+    if len(form) < 3:
+        return {form}
+    return {form[i:i + 3] for i in range(len(form) - 2)}
+
+
+def company_titles(root):
+    return [(as_text(node.get("_id")), as_text(node.get("title"))) for _p, _pos, node in company_nodes(root)]
+
+
+def organization_clusters(root):
+    orgs = [o for o in organizations(root) if o["uuid"] is not None]
+    parent = {o["uuid"]: o["uuid"] for o in orgs}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first_by_key = {}
+    for o in orgs:
+        keys = []
+        if o["name"] is not None and o["name"].strip().lower() != "":
+            keys.append(("name", o["name"].strip().lower()))
+        if o["homepage_url"] is not None:
+            keys.append(("home", o["homepage_url"]))
+        for k in keys:
+            if k in first_by_key:
+                a, b = find(first_by_key[k]), find(o["uuid"])
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                first_by_key[k] = o["uuid"]
+    members = defaultdict(list)
+    for u in parent:
+        members[find(u)].append(u)
+    out = {}
+    for group in members.values():
+        cid = min(group, key=lambda s: s.encode("utf-8"))
+        for u in group:
+            out[u] = (cid, len(group))
+    return out
+
+
+def fuzzy_pairs(root, threshold=0.8):
+    titles = {t for _i, t in company_titles(root) if t is not None}
+    orgs = {(o["uuid"], o["name"]) for o in organizations(root) if o["uuid"] is not None and o["name"] is not None}
+    by_form = defaultdict(set)
+    for u, n in orgs:
+        by_form[normal_form(n)].add((u, n))
+    out = {}
+    for t in titles:
+        gt = grams(normal_form(t))
+        for form, members in by_form.items():
+            go = grams(form)
+            sim = len(gt & go) / len(gt | go)
+            if sim >= threshold:
+                for u, n in members:
+                    out[(t, u, n)] = sim
+    return out
