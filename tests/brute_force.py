@@ -258,3 +258,41 @@ def fuzzy_pairs(root, threshold=0.8):
                 for u, n in members:
                     out[(t, u, n)] = sim
     return out
+
+FUNDING_FIELDS = ["uuid", "org_uuid", "org_name", "investor_count", "announced_on", "investment_type"]
+COMPANY_FIELDS = ["isDivestment", "_id", "country", "entryDate", "exitDate", "fund", "path", "promotedSdg", "sdg",
+                  "sector", "title", "topic", "organizationData"]
+
+
+def funding_rounds(root):
+    out = []
+    for r in rows(root, "funding_lines"):
+        d = loads_object(r["line"])
+        if d is not None:
+            out.append({f: as_text(d.get(f)) for f in FUNDING_FIELDS})
+    return out
+
+
+def fund_links(node):
+    fund = node.get("fund")
+    if not isinstance(fund, list):
+        return None
+    return [{"path": as_text(l.get("path")), "title": as_text(l.get("title"))} if isinstance(l, dict) else None
+            for l in fund]
+
+
+def detail_table(root):
+    out = {}
+    for url, r in latest_ok(root, "detail_responses").items():
+        page = dig(loads_object(r["body"]), "result", "data", "sanityCompanyPage")
+        out[url] = (r, page if isinstance(page, dict) else None)
+    return out
+
+
+def fund_table(root):
+    out = {}
+    for url, r in latest_ok(root, "fund_responses").items():
+        doc = loads_object(r["body"])
+        rec = dig(doc, "result", "data", "sanityFund")
+        out[url] = (doc is not None, {f: as_text(rec.get(f)) for f in FUND_FIELDS} if isinstance(rec, dict) else None)
+    return out
