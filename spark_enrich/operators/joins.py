@@ -105,6 +105,37 @@ def semi_join_ignore_case(
     return big.join(keys, F.lower(F.col(big_col)) == F.col("__key"), "left_semi")
 
 
+def reduced_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    *,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    hot_fraction: float = 0.01,
+    salts: int = 32,
+    name: str = "join-candidates",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Left outer join of a smaller ``left`` to a large ``right`` on precomputed key columns.
+
+    The right side is first reduced to the rows whose key occurs on the left (a semi join
+    against the distinct left keys, broadcast when their measured size allows), and the
+    reduced rows are stored, so the large side is read once. If the stored candidates are
+    small they are broadcast into the join, where no key is ever gathered in one task;
+    otherwise it is a shuffle join with hot keys salted (:func:`salted_join`). Null keys
+    never match; both key columns are kept. ``keys_from`` (with a ``left_key`` column)
+    can supply the left keys from a cheaper plan than ``left`` itself.
+    """
+    source = keys_from if keys_from is not None else left
+    keys = source.select(F.col(left_key).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    keys, _ = bounded_broadcast(keys, max_broadcast_bytes, name="left-keys")
+    candidates = store(right.join(keys, F.col(right_key) == F.col("__key"), "left_semi"), name)
+    if fits_in(candidates, max_broadcast_bytes):
+        return left.join(F.broadcast(candidates), F.col(left_key) == F.col(right_key), "left")
+    return salted_join(left, candidates, left_key, right_key, "left", hot_fraction=hot_fraction, salts=salts)
+
+
 def left_join_ignore_case(
     left: DataFrame,
     right: DataFrame,
@@ -113,25 +144,27 @@ def left_join_ignore_case(
     *,
     struct_name: str | None = None,
     right_fields: list[str] | None = None,
-    broadcast_right: bool = False,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     hot_fraction: float = 0.01,
     salts: int = 32,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Left outer join on equal lower-cased names; duplicates on both sides multiply.
 
     With ``struct_name``, the right side's ``right_fields`` are nested into one struct
     column after the join, so a left row without a match gets a struct whose fields are
-    all null (written as ``{}``), not a null struct. ``broadcast_right`` (for a right side
-    whose size has been checked) makes it a broadcast hash join, where no key is ever
-    gathered in one task; otherwise hot names are salted (:func:`salted_join`).
+    all null (written as ``{}``), not a null struct. The right side is reduced to the
+    names present on the left before the join (:func:`reduced_left_join`); ``keys_from``
+    (with a ``left_col`` column) can supply those names from a cheaper plan.
     """
     right_fields = right_fields or [c for c in right.columns]
     l = left.withColumn("__lkey", F.lower(F.col(left_col)))
     r = right.select(F.lower(F.col(right_col)).alias("__rkey"), *[F.col(c).alias(f"__r_{c}") for c in right_fields])
-    if broadcast_right:
-        joined = l.join(F.broadcast(r), F.col("__lkey") == F.col("__rkey"), "left")
-    else:
-        joined = salted_join(l, r, "__lkey", "__rkey", "left", hot_fraction=hot_fraction, salts=salts)
+    key_source = keys_from.select(F.lower(F.col(left_col)).alias("__lkey")) if keys_from is not None else None
+    joined = reduced_left_join(
+        l, r, "__lkey", "__rkey", max_broadcast_bytes=max_broadcast_bytes, hot_fraction=hot_fraction, salts=salts,
+        name="name-candidates", keys_from=key_source,
+    )
     if struct_name:
         nested = F.struct(*[F.col(f"__r_{c}").alias(c) for c in right_fields]).alias(struct_name)
         return joined.select(*[F.col(c) for c in left.columns], nested)
