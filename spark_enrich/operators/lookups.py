@@ -116,34 +116,33 @@ def lookup_array_elements(
     For each link: a non-empty path whose URL has a parsable response gives that response's
     record (null for a null payload); a null or empty path, a missing response or an
     unparsable body gives a stub with only the link's title. A null array gives null and an
-    empty one ``[]``. ``id_cols`` must identify a company row uniquely.
-
-    The links are exploded with their positions, resolved with one join against the fund
-    table (broadcast after its size is measured), regrouped per company and put back in
-    position order. A group is one company's own link array, so its size is bounded by a
-    single input row.
+    empty one ``[]``. ``id_cols`` must identify a company row uniquely. The other columns
+    are kept, and ``links_col`` is replaced by ``out_col``.
+
+    The links are exploded with their positions next to the company's columns, resolved
+    with one join against the fund table (broadcast after its size is checked), and
+    regrouped per company in a single aggregation that carries the company's columns, so
+    no second pass over the companies and no join back are needed. A group is one
+    company's own link array, so its size is bounded by a single input row.
     """
     table = fund_table.select(
         F.col("url").alias("__furl"), F.col("parsed").alias("__fparsed"), F.col("record").alias("__frec")
     )
     table, _ = bounded_broadcast(table, max_broadcast_bytes, name="fund-table")
-    links = companies.select(*[F.col(c) for c in id_cols], F.posexplode(F.col(links_col)).alias("__lpos", "__link"))
-    links = links.withColumn("__lurl", lookup_url(F.col("__link.path")))
+    others = [c for c in companies.columns if c not in id_cols and c != links_col]
+    links = companies.select(
+        "*", F.posexplode_outer(F.col(links_col)).alias("__lpos", "__link")
+    ).withColumn("__lurl", lookup_url(F.col("__link.path")))
     resolved = links.join(table, F.col("__lurl") == F.col("__furl"), "left")
     missed = F.col("__lurl").isNull() | F.col("__furl").isNull() | ~F.coalesce(F.col("__fparsed"), F.lit(False))
     element = F.when(missed, fallback_record(F.col("__link.title"))).otherwise(F.col("__frec"))
-    per_company = resolved.groupBy(*id_cols).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("__lpos"), element.alias("e")))).alias("__items")
-    )
-    per_company = per_company.select(
-        *[F.col(c).alias(f"__id_{c}") for c in id_cols], F.transform(F.col("__items"), lambda x: x["e"]).alias("__arr")
+    item = F.when(F.col("__lpos").isNotNull(), F.struct(F.col("__lpos"), element.alias("e")))
+    grouped = resolved.groupBy(*id_cols).agg(
+        *[F.first(F.col(c)).alias(c) for c in others],
+        F.first(F.col(links_col).isNull()).alias("__null_links"),
+        F.sort_array(F.collect_list(item)).alias("__items"),
     )
-    cond = None
-    for c in id_cols:
-        term = F.col(c) == F.col(f"__id_{c}")
-        cond = term if cond is None else cond & term
-    joined = companies.join(per_company, cond, "left")
-    empty = F.array().cast(per_company.schema["__arr"].dataType)
-    value = F.when(F.col(links_col).isNull(), F.lit(None)).when(F.size(F.col(links_col)) == 0, empty)
-    value = value.otherwise(F.col("__arr"))
-    return joined.select(*[F.col(c) for c in companies.columns], value.alias(out_col))
+    elements = F.transform(F.col("__items"), lambda x: x["e"])
+    value = F.when(F.col("__null_links"), F.lit(None)).otherwise(elements)
+    ordered = [c for c in companies.columns if c != links_col]
+    return grouped.select(*[F.col(c) for c in ordered], value.alias(out_col))

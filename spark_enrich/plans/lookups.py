@@ -175,6 +175,7 @@ def lookup_details(spark: SparkSession, root: str) -> DataFrame:
 def lookup_array_elements(spark: SparkSession, root: str) -> DataFrame:
     """Every company node with each fund link replaced by its fund record or a stub."""
     nodes = read_company_nodes(spark, root)
+    nodes = nodes.select("page_id", "pos", "_id", "fund")
     out = lookups.lookup_array_elements(nodes, ["page_id", "pos"], "fund", _fund_table(spark, root))
     return out.select("page_id", F.col("pos").cast("int").alias("pos"), F.col("_id").alias("company_id"), "fundData")
 
