@@ -39,7 +39,12 @@ def connected_components(
         F.col("n").isNotNull() & F.col("k").isNotNull()
     ).distinct()
     m = store(m, "component-memberships")
-    labels = store(nodes.select(F.col(node_col).alias("n"), F.col(node_col).alias("label")), "component-labels")
+    # First round from the memberships alone: each node takes the smallest member of its keys.
+    key_min = m.groupBy("k").agg(F.min("n").alias("kl"))
+    first = m.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("offer"))
+    start = nodes.select(F.col(node_col).alias("n")).join(first, "n", "left")
+    labels = store(start.select("n", F.least(F.col("n"), F.coalesce(F.col("offer"), F.col("n"))).alias("label")),
+                   "component-labels")
     for _ in range(max_rounds):
         key_label = m.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         offered = m.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("offer"))
