@@ -123,7 +123,7 @@ def board_members(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fund_catalog_to(spark: SparkSession, root: str, out_path: str) -> str:
-    """Store the fund reference table (one row per fetched fund URL) as Parquet."""
+    """Store the fund catalog table (one row per fetched fund URL) as Parquet."""
     t = _fund_table(spark, root).where(F.col("parsed") & F.col("record").isNotNull())
     out = t.select(
         "url",
@@ -140,7 +140,7 @@ def fund_catalog_to(spark: SparkSession, root: str, out_path: str) -> str:
 
 
 def fund_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The fund reference table, stored for reuse and read back."""
+    """The fund catalog table, stored for reuse and read back."""
     return spark.read.parquet(fund_catalog_to(spark, root, fresh_dir(spark, "fund-catalog")))
 
 
