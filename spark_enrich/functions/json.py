@@ -9,7 +9,7 @@ escaped, the form the enrichment output has always used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,16 @@ def parse_json(text: Column | str, schema: T.StructType) -> Column:
     return F.from_json(_col(text), with_corrupt, _PARSE_OPTIONS)
 
 
+def with_parsed_json(df: DataFrame, text_col: str, schema: T.StructType, out_col: str) -> DataFrame:
+    """``df`` plus ``out_col``, the :func:`parse_json` struct of ``text_col``, parsed once per row.
+
+    The parse runs inside a generator (the explode of a one-element array). Filters on the
+    parsed value cannot be pushed beneath a generator, so a later ``where`` on its fields
+    reads the parsed struct instead of re-running the JSON parser for every reference.
+    """
+    return df.select("*", F.explode(F.array(parse_json(F.col(text_col), schema))).alias(out_col))
+
+
 def is_blank(text: Column | str) -> Column:
     """True for an empty string or one of white space only."""
     return F.regexp_like(_col(text), F.lit(r"^\s*$"))

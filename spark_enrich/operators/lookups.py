@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_enrich import schemas
-from spark_enrich.functions.json import is_json_object_text, parse_json
+from spark_enrich.functions.json import is_json_object_text, with_parsed_json
 from spark_enrich.functions.text import fallback_record, flatten_rich_text, lookup_url
 from spark_enrich.operators.joins import DEFAULT_BROADCAST_BYTES, bounded_broadcast
 
@@ -56,8 +56,8 @@ def detail_pages(latest: DataFrame) -> DataFrame:
     text into ``detailedDescription``.
     """
     envelope = schemas.schema_at_path(schemas.DETAIL_PAYLOAD_PATH, schemas.DETAILS_RAW)
-    page = parse_json(F.col("body"), envelope)["result"]["data"]["sanityCompanyPage"]
-    with_page = latest.select("url", "fetch_id", page.alias("page"))
+    parsed = with_parsed_json(latest, "body", envelope, "__doc")
+    with_page = parsed.select("url", "fetch_id", F.col("__doc.result.data.sanityCompanyPage").alias("page"))
     details = F.struct(
         F.col("page.slug").alias("slug"),
         F.col("page.website").alias("website"),
@@ -80,8 +80,13 @@ def fund_records(latest: DataFrame) -> DataFrame:
     ``result.data.sanityFund`` read with the fund schema, null for a null payload.
     """
     envelope = schemas.schema_at_path(schemas.FUND_PAYLOAD_PATH, schemas.FUND_DATA)
-    record = parse_json(F.col("body"), envelope)["result"]["data"]["sanityFund"]
-    return latest.select("url", "fetch_id", is_json_object_text(F.col("body")).alias("parsed"), record.alias("record"))
+    parsed = with_parsed_json(latest, "body", envelope, "__doc")
+    return parsed.select(
+        "url",
+        "fetch_id",
+        is_json_object_text(F.col("body")).alias("parsed"),
+        F.col("__doc.result.data.sanityFund").alias("record"),
+    )
 
 
 def lookup_details(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spark_enrich import schemas
-from spark_enrich.functions.json import CORRUPT_FIELD, parse_json
+from spark_enrich.functions.json import CORRUPT_FIELD, parse_json, with_parsed_json
 
 
 def parse_json_records(
@@ -33,7 +33,8 @@ def parse_json_records(
     nulls that field.
     """
     keep = list(df.columns) if keep is None else keep
-    tmp = df.select(*[F.col(c) for c in keep], F.col(json_col).alias("__text"), parse_json(F.col(json_col), schema).alias("__p"))
+    tmp = df.select(*[F.col(c) for c in keep], F.col(json_col).alias("__text"))
+    tmp = with_parsed_json(tmp, "__text", schema, "__p")
     tmp = tmp.withColumn("__ok", _object_parsed(F.col("__p"), schema))
     cols = [F.col(c) for c in keep]
     cols += [F.when(F.col("__ok"), F.col("__p")[f.name]).alias(f.name) for f in schema.fields]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_enrich import schemas
-from spark_enrich.functions.json import is_json_object_text, parse_json
+from spark_enrich.functions.json import is_json_object_text, parse_json, with_parsed_json
 from spark_enrich.functions.json import serialize_json as serialize_json_expr
 from spark_enrich.functions.text import flatten_rich_text as flatten_rich_text_expr
 from spark_enrich.functions.text import lookup_url
@@ -35,8 +35,9 @@ def flatten_rich_text(spark: SparkSession, root: str) -> DataFrame:
     """The flattened description of every successful detail response with a page."""
     envelope = schemas.schema_at_path(schemas.DETAIL_PAYLOAD_PATH, schemas.DETAILS_RAW)
     resp = _responses(spark, root, "detail_responses").where(F.col("status") == 200)
-    page = parse_json(F.col("body"), envelope)["result"]["data"]["sanityCompanyPage"]
-    with_page = resp.select("fetch_id", "url", page.alias("page")).where(F.col("page").isNotNull())
+    parsed = with_parsed_json(resp, "body", envelope, "__doc")
+    with_page = parsed.select("fetch_id", "url", F.col("__doc.result.data.sanityCompanyPage").alias("page"))
+    with_page = with_page.where(F.col("page").isNotNull())
     return with_page.select("fetch_id", "url", flatten_rich_text_expr(F.col("page._rawBody")).alias("description"))
 
 
@@ -149,8 +150,9 @@ def unwrap_envelope(spark: SparkSession, root: str) -> DataFrame:
     envelope = schemas.schema_at_path(schemas.FUND_PAYLOAD_PATH, schemas.FUND_DATA)
     resp = _responses(spark, root, "fund_responses").where(F.col("status") == 200)
     resp = resp.where(is_json_object_text(F.col("body")))
-    rec = parse_json(F.col("body"), envelope)["result"]["data"]["sanityFund"]
-    out = resp.select("fetch_id", "url", rec.alias("r"))
+    out = with_parsed_json(resp, "body", envelope, "__doc").select(
+        "fetch_id", "url", F.col("__doc.result.data.sanityFund").alias("r")
+    )
     cols = [F.col(f"r.{f}").alias("launch_date" if f == "launchDate" else f) for f in schemas.FUND_DATA_FIELDS]
     return out.select("fetch_id", "url", F.col("r").isNotNull().alias("has_payload"), *cols)
 
@@ -187,8 +189,8 @@ def broadcast_lookup(spark: SparkSession, root: str) -> DataFrame:
     links = links.select("page_id", "company_id", F.col("pos").cast("int").alias("pos"), F.col("link.path").alias("link_path"))
     envelope = schemas.schema_at_path(schemas.FUND_PAYLOAD_PATH, schemas.FUND_DATA)
     resp = _responses(spark, root, "fund_responses").where(F.col("status") == 200)
-    rec = parse_json(F.col("body"), envelope)["result"]["data"]["sanityFund"]
-    side = resp.select(rec.alias("r")).where(F.col("r").isNotNull()).select(
+    parsed = with_parsed_json(resp, "body", envelope, "__doc")
+    side = parsed.select(F.col("__doc.result.data.sanityFund").alias("r")).where(F.col("r").isNotNull()).select(
         F.col("r.path").alias("key"), F.col("r.title").alias("value")
     )
     key = F.when(F.col("link_path") != "", F.col("link_path"))
