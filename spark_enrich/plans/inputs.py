@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spark_enrich import schemas
 from spark_enrich.operators import records
-from spark_enrich.sources.tables import read_table
+from spark_enrich.sources.tables import read_table, spread
 
 PAGE_COLUMNS = ["page_id", "listing", "fetched_at"]
 
@@ -29,14 +29,9 @@ def read_pages(spark: SparkSession, root: str) -> DataFrame:
     """The listing page table, spread over at least as many partitions as there are cores.
 
     A page holds up to thousands of company nodes in one JSON document, so the page table
-    is small in rows but heavy to parse; a small file would otherwise be parsed by a single
-    task. Tables that already come in enough partitions are left as they are.
+    is small in rows but heavy to parse (see :func:`spread`).
     """
-    pages = read_table(spark, root, "company_pages", "page_id", "listing", "fetched_at", "body")
-    parallelism = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < parallelism:
-        pages = pages.repartition(parallelism)
-    return pages
+    return spread(read_table(spark, root, "company_pages", "page_id", "listing", "fetched_at", "body"))
 
 
 def read_company_nodes(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +62,7 @@ def organizations(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def read_organizations(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
     cols = ["line"] + [c for c in (keep or []) if c != "line"]
-    return organizations(read_table(spark, root, "org_lines", *cols), keep=keep)
+    return organizations(spread(read_table(spark, root, "org_lines", *cols)), keep=keep)
 
 
 def funding_rounds(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -77,4 +72,4 @@ def funding_rounds(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 def read_funding_rounds(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
     cols = ["line"] + [c for c in (keep or []) if c != "line"]
-    return funding_rounds(read_table(spark, root, "funding_lines", *cols), keep=keep)
+    return funding_rounds(spread(read_table(spark, root, "funding_lines", *cols)), keep=keep)

@@ -17,12 +17,12 @@ from spark_enrich.plans.inputs import (
 )
 from spark_enrich.session import fresh_dir
 from spark_enrich.sources.files import read_json_lines_back, write_json_lines
-from spark_enrich.sources.tables import read_table
+from spark_enrich.sources.tables import read_table, spread
 
 
 def parse_json_records(spark: SparkSession, root: str) -> DataFrame:
     """Every organization line as typed columns, with ``ok`` and the text of bad lines."""
-    lines = read_table(spark, root, "org_lines", "source_file", "line")
+    lines = spread(read_table(spark, root, "org_lines", "source_file", "line"))
     return records.parse_json_records(lines, "line", schemas.ORGANIZATION, keep=["source_file"])
 
 
@@ -100,8 +100,8 @@ def quarantine_malformed_lines(spark: SparkSession, root: str, out_path: str | N
     The quarantined lines are written to their own folder (Parquet), apart from the
     records that parse, and returned from there.
     """
-    orgs = read_table(spark, root, "org_lines", "source_file", "line")
-    funding = read_table(spark, root, "funding_lines", "source_file", "line")
+    orgs = spread(read_table(spark, root, "org_lines", "source_file", "line"))
+    funding = spread(read_table(spark, root, "funding_lines", "source_file", "line"))
     bad = _bad_lines(orgs, "organizations").unionByName(_bad_lines(funding, "funding"))
     path = out_path or fresh_dir(spark, "quarantine")
     bad.write.mode("errorifexists").parquet(path)
