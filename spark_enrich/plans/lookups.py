@@ -216,12 +216,15 @@ def fund_link_usage(spark: SparkSession, root: str) -> DataFrame:
 def enrichment_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """Per listing: companies, and how many got an organization, a detail page and funds.
 
-    Organization matches are tested against the distinct organization name keys (a semi
-    join), so a popular name never multiplies rows here.
+    Organization matches are tested against distinct name keys (semi joins), so a popular
+    name never multiplies rows here.
     """
     nodes = read_company_nodes(spark, root)
     orgs = read_organizations(spark, root)
-    keys = orgs.select(F.lower(F.col("name")).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+    # Only organization names that some title matches are kept (a broadcast-checked semi
+    # join against the titles), so the full set of organization names is never shuffled.
+    present = joins.semi_join_ignore_case(orgs, "name", nodes, "title")
+    keys = present.select(F.lower(F.col("name")).alias("__k")).distinct()
     matched_flag = nodes.select("page_id", "pos", F.lower(F.col("title")).alias("__t")).join(
         keys, F.col("__t") == F.col("__k"), "left_semi"
     ).select("page_id", "pos", F.lit(1).alias("matched"))
