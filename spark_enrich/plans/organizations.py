@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spark_enrich import schemas
-from spark_enrich.functions.json import is_blank, is_json_object_text, serialize_json
+from spark_enrich.functions.json import is_blank, serialize_json
 from spark_enrich.operators import joins, records, sketches
 from spark_enrich.operators.graph import connected_components
 from spark_enrich.plans.inputs import (
@@ -83,29 +83,51 @@ def compare_datasets(spark: SparkSession, root: str) -> DataFrame:
     return records.compare_datasets(raw, normalized, "line")
 
 
-def _bad_lines(lines: DataFrame, source: str) -> DataFrame:
-    ok = is_json_object_text(F.col("line"))
-    valid_json = F.expr("try_parse_json(line)").isNotNull()
+def _split_lines(lines: DataFrame, source: str, schema) -> DataFrame:
+    """Export lines with their parsed fields, a status and, for bad lines, the reason."""
+    parsed = records.parse_json_records(lines, "line", schema, keep=["source_file", "line"])
     reason = (
         F.when(is_blank(F.col("line")), F.lit("blank"))
-        .when(valid_json, F.lit("not_object"))
+        .when(F.expr("try_parse_json(line)").isNotNull(), F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )
-    return lines.where(~ok).select(F.lit(source).alias("source"), "source_file", "line", reason.alias("reason"))
+    return parsed.select(
+        F.lit(source).alias("source"),
+        "*",
+        F.when(F.col("ok"), F.lit("parsed")).otherwise(F.lit("quarantined")).alias("status"),
+        F.when(~F.col("ok"), reason).alias("reason"),
+    ).drop("ok", "corrupt")
 
 
-def quarantine_malformed_lines(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+def quarantine_malformed_lines_to(spark: SparkSession, root: str, out_path: str) -> str:
+    """Split both exports into parsed records and quarantined lines under ``out_path``.
+
+    Each export is parsed once and written partitioned by status, so
+    ``<source>/status=parsed`` holds the typed records and ``<source>/status=quarantined``
+    the lines that are not one JSON object, with their reason, apart from each other.
+    """
+    exports = (("organizations", "org_lines", schemas.ORGANIZATION), ("funding", "funding_lines", schemas.FUNDING))
+    for source, table, schema in exports:
+        lines = spread(read_table(spark, root, table, "source_file", "line"))
+        split = _split_lines(lines, source, schema)
+        split.write.mode("errorifexists").partitionBy("status").parquet(f"{out_path}/{source}")
+    return out_path
+
+
+def quarantine_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Export lines that are not one JSON object, with their source, file and reason.
 
-    The quarantined lines are written to their own folder (Parquet), apart from the
-    records that parse, and returned from there.
+    The lines are set apart from the parsed records (see
+    :func:`quarantine_malformed_lines_to`) and read back from the quarantine folders.
     """
-    orgs = spread(read_table(spark, root, "org_lines", "source_file", "line"))
-    funding = spread(read_table(spark, root, "funding_lines", "source_file", "line"))
-    bad = _bad_lines(orgs, "organizations").unionByName(_bad_lines(funding, "funding"))
-    path = out_path or fresh_dir(spark, "quarantine")
-    bad.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    out = quarantine_malformed_lines_to(spark, root, fresh_dir(spark, "quarantine"))
+    parts = [
+        spark.read.parquet(f"{out}/{source}")
+        .where(F.col("status") == "quarantined")
+        .select("source", "source_file", "line", "reason")
+        for source in ("organizations", "funding")
+    ]
+    return parts[0].unionByName(parts[1])
 
 
 def _name_keys(spark: SparkSession, root: str) -> DataFrame:
