@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 import brute_force as bf
@@ -34,14 +36,16 @@ def test_fuzzy_name_match_finds_every_pair_with_exact_similarity(spark, sf01):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
-def test_similar_forms_against_all_pairs(spark):
+@pytest.mark.parametrize("limit", [0, 64 * 1024 * 1024])
+def test_similar_forms_against_all_pairs(spark, limit):
     rng = random.Random(3)
     alphabet = "abcde "
     left = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randrange(1, 9))).strip() for _ in range(150)})
     right = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randrange(1, 9))).strip() for _ in range(150)})
     lf = spark.createDataFrame([(x,) for x in left], "form string")
     rf = spark.createDataFrame([(x,) for x in right], "form string")
-    got = {(r.l_form, r.r_form): r.similarity for r in matching.similar_forms(lf, rf, 0.6).collect()}
+    sims = matching.similar_forms(lf, rf, 0.6, max_broadcast_bytes=limit)
+    got = {(r.l_form, r.r_form): r.similarity for r in sims.collect()}
     want = {}
     for a in left:
         for b in right:
