@@ -6,8 +6,11 @@ one row per member, not one per pair.
 
 Each round propagates the smallest label through the keys (node -> key -> node, two
 aggregations with partial aggregation, so a hot key is combined per partition before the
-shuffle), then shortcuts every label to its label's label (pointer jumping), which
-shortens long chains exponentially. Each round's labels are stored in the shared work
+shuffle; the join that hands a key's label back to its members is salted on the keys
+that hold a large share of the memberships, found once since the memberships are stored),
+then shortcuts every label to its label's label (pointer jumping), which shortens long
+chains exponentially; that join's skew (a giant component shares one label) is split by
+adaptive execution. Each round's labels are stored in the shared work
 folder with a flag for the labels that changed, cutting the lineage; the loop ends after
 a round in which none did.
 """
@@ -17,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spark_enrich.operators.joins import salted_join
+from spark_enrich.operators.sketches import heavy_hitters
 from spark_enrich.operators.storage import store
 
 
@@ -27,6 +32,8 @@ def connected_components(
     node_col: str = "node",
     key_col: str = "key",
     max_rounds: int = 200,
+    hot_fraction: float = 0.01,
+    salts: int = 32,
 ) -> DataFrame:
     """``node, component, size`` where ``component`` is the smallest node of its component.
 
@@ -39,15 +46,22 @@ def connected_components(
         F.col("n").isNotNull() & F.col("k").isNotNull()
     ).distinct()
     m = store(m, "component-memberships")
+    hot = store(heavy_hitters(m, "k", hot_fraction).select("k"), "component-hot-keys")
+
+    def hand_back(key_labels: DataFrame) -> DataFrame:
+        """Each node's smallest label over its keys; hot keys are salted across tasks."""
+        joined = salted_join(key_labels.withColumnRenamed("k", "__k"), m, "__k", "k", "inner",
+                             hot_fraction=hot_fraction, salts=salts, hot_keys=hot)
+        return joined.groupBy("n").agg(F.min("kl").alias("offer"))
+
     # First round from the memberships alone: each node takes the smallest member of its keys.
-    key_min = m.groupBy("k").agg(F.min("n").alias("kl"))
-    first = m.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("offer"))
+    first = hand_back(m.groupBy("k").agg(F.min("n").alias("kl")))
     start = nodes.select(F.col(node_col).alias("n")).join(first, "n", "left")
     labels = store(start.select("n", F.least(F.col("n"), F.coalesce(F.col("offer"), F.col("n"))).alias("label")),
                    "component-labels")
     for _ in range(max_rounds):
         key_label = m.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        offered = m.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("offer"))
+        offered = hand_back(key_label)
         stepped = labels.join(offered, "n", "left").select(
             "n", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
         )

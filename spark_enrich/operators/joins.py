@@ -44,6 +44,7 @@ def salted_join(
     *,
     hot_fraction: float = 0.01,
     salts: int = 32,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join on ``left_key = right_key`` that splits hot keys of the right side.
 
@@ -58,13 +59,15 @@ def salted_join(
     ``how`` is ``"inner"`` or ``"left"``. For a left join, a copy that meets an empty
     slice is dropped: a hot key always has right rows, so each left row still appears with
     every one of its matches exactly once, and unmatched keys are never hot.
-    Null keys never match. Both key columns are kept in the output.
+    Null keys never match. Both key columns are kept in the output. ``hot_keys`` (one
+    column of keys, at most ``1 / hot_fraction`` rows) can be given when the right side's
+    hot keys are already known, as for a stored side joined many times.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot = heavy_hitters(right, right_key, hot_fraction).select(
-        F.col(right_key).alias("__hot_key"), F.lit(True).alias("__hot")
-    )
+    if hot_keys is None:
+        hot_keys = heavy_hitters(right, right_key, hot_fraction).select(right_key)
+    hot = hot_keys.select(F.col(hot_keys.columns[0]).alias("__hot_key"), F.lit(True).alias("__hot"))
     # The same small side marks both inputs, so its broadcast is built once and reused.
     r = right.join(F.broadcast(hot), F.col(right_key) == F.col("__hot_key"), "left")
     row_hash = F.xxhash64(*[F.col(c) for c in right.columns])
