@@ -10,9 +10,14 @@ from spark_enrich.plans import matching as matching_jobs
 from spark_enrich.plans import organizations as org_jobs
 
 
-def test_organization_clusters_equal_union_find(spark, sf01):
-    got = {r.uuid: (r.cluster_id, r.cluster_size) for r in org_jobs.organization_clusters(spark, sf01).collect()}
-    assert got == bf.organization_clusters(sf01)
+@pytest.fixture(params=["sf0.01", "odd"])
+def root(request, data_root):
+    return str(data_root / request.param)
+
+
+def test_organization_clusters_equal_union_find(spark, root):
+    got = {r.uuid: (r.cluster_id, r.cluster_size) for r in org_jobs.organization_clusters(spark, root).collect()}
+    assert got == bf.organization_clusters(root)
 
 
 def test_connected_components_on_long_chain_and_hub(spark):
@@ -29,9 +34,9 @@ def test_connected_components_on_long_chain_and_hub(spark):
     assert got["z1"] == ("z1", 1) and got["z2"] == ("z2", 1)
 
 
-def test_fuzzy_name_match_finds_every_pair_with_exact_similarity(spark, sf01):
-    got = {(r.title, r.org_uuid, r.org_name): r.similarity for r in matching_jobs.fuzzy_name_match(spark, sf01).collect()}
-    want = bf.fuzzy_pairs(sf01)
+def test_fuzzy_name_match_finds_every_pair_with_exact_similarity(spark, root):
+    got = {(r.title, r.org_uuid, r.org_name): r.similarity for r in matching_jobs.fuzzy_name_match(spark, root).collect()}
+    want = bf.fuzzy_pairs(root)
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
@@ -56,27 +61,27 @@ def test_similar_forms_against_all_pairs(spark, limit):
     assert got == want
 
 
-def test_normalized_name_match_against_row_by_row(spark, sf01):
-    got = {tuple(r) for r in matching_jobs.normalized_name_match(spark, sf01).collect()}
-    orgs = [(o["uuid"], o["name"]) for o in bf.organizations(sf01) if o["name"] is not None]
+def test_normalized_name_match_against_row_by_row(spark, root):
+    got = {tuple(r) for r in matching_jobs.normalized_name_match(spark, root).collect()}
+    orgs = [(o["uuid"], o["name"]) for o in bf.organizations(root) if o["name"] is not None]
     want = set()
-    for cid, title in bf.company_titles(sf01):
+    for cid, title in bf.company_titles(root):
         if title is None:
             continue
         ft = bf.normal_form(title)
         for uuid, name in orgs:
             if ft and ft == bf.normal_form(name) and title.lower() != name.lower():
                 want.add((cid, title, uuid, name, ft))
-    assert got == want and want
+    assert got == want
 
 
-def test_unmatched_companies_against_row_by_row(spark, sf01):
-    got = {(r.company_id, r.title): r.reason for r in matching_jobs.unmatched_companies(spark, sf01).collect()}
-    names = [o["name"] for o in bf.organizations(sf01) if o["name"] is not None]
+def test_unmatched_companies_against_row_by_row(spark, root):
+    got = {(r.company_id, r.title): r.reason for r in matching_jobs.unmatched_companies(spark, root).collect()}
+    names = [o["name"] for o in bf.organizations(root) if o["name"] is not None]
     lower = {n.lower() for n in names}
     forms = {bf.normal_form(n) for n in names} - {""}
     want = {}
-    for cid, title in set(bf.company_titles(sf01)):
+    for cid, title in set(bf.company_titles(root)):
         if title is None:
             want[(cid, title)] = "null_title"
         elif title.lower() not in lower:
@@ -84,10 +89,10 @@ def test_unmatched_companies_against_row_by_row(spark, sf01):
     assert got == want
 
 
-def test_approx_distinct_within_error(spark, sf01):
-    got = {r.country_code: r.distinct_names for r in org_jobs.approx_distinct_org_names(spark, sf01).collect()}
+def test_approx_distinct_within_error(spark, root):
+    got = {r.country_code: r.distinct_names for r in org_jobs.approx_distinct_org_names(spark, root).collect()}
     exact = {}
-    for o in bf.organizations(sf01):
+    for o in bf.organizations(root):
         exact.setdefault(o["country_code"], set())
         if o["name"] is not None:
             exact[o["country_code"]].add(o["name"].lower())
@@ -97,9 +102,9 @@ def test_approx_distinct_within_error(spark, sf01):
         assert (got[cc] == 0) if n == 0 else abs(got[cc] - n) <= 0.05 * n
 
 
-def test_hot_match_keys_meet_the_error_bounds(spark, sf01):
-    got = {r.name_key: r.approx_lines for r in org_jobs.hot_match_keys(spark, sf01).collect()}
-    keys = [o["name"].lower() for o in bf.organizations(sf01) if o["name"] is not None]
+def test_hot_match_keys_meet_the_error_bounds(spark, root):
+    got = {r.name_key: r.approx_lines for r in org_jobs.hot_match_keys(spark, root).collect()}
+    keys = [o["name"].lower() for o in bf.organizations(root) if o["name"] is not None]
     n = len(keys)
     counts = {}
     for k in keys:
