@@ -61,7 +61,8 @@ def salted_join(
     every one of its matches exactly once, and unmatched keys are never hot.
     Null keys never match. Both key columns are kept in the output. ``hot_keys`` (one
     column of keys, at most ``1 / hot_fraction`` rows) can be given when the right side's
-    hot keys are already known, as for a stored side joined many times.
+    hot keys are already known, as for a stored side joined many times; every given key
+    must occur on the right side, which is what lets a left join drop empty slices.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")

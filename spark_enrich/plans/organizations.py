@@ -16,6 +16,7 @@ from spark_enrich.plans.inputs import (
     read_organizations,
 )
 from spark_enrich.session import fresh_dir
+from spark_enrich.sources import files
 from spark_enrich.sources.files import read_json_lines_back, write_json_lines
 from spark_enrich.sources.tables import read_table, spread
 
@@ -43,6 +44,22 @@ def normalized_lines(recs: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     return recs.select(serialize_json(F.struct(*[F.col(f) for f in fields])).alias("line"))
 
 
+def normalize_json_lines_files(
+    spark: SparkSession, in_path: str, out_path: str, schema, *, compressed_input: bool = True
+) -> str:
+    """Rewrite JSON Lines files through ``schema`` into gzip JSON Lines at ``out_path``.
+
+    Reads the files in place (gzip when ``compressed_input``), keeps the lines that are
+    JSON objects, reads them by exact field name (unknown fields dropped, numbers as their
+    decimal text) and writes each record as compact JSON with null fields omitted.
+    """
+    scan = files.scan_gzip_json if compressed_input else files.scan_json_lines
+    lines = spread(scan(spark, in_path))
+    recs = records.parsed_objects(lines, "line", schema, keep=[])
+    out = normalized_lines(recs, tuple(f.name for f in schema.fields))
+    return write_json_lines(out, out_path, compression="gzip")
+
+
 def normalize_organizations_to(spark: SparkSession, root: str, out_path: str) -> str:
     """Rewrite the organization export through its schema as gzip JSON Lines at ``out_path``."""
     lines = normalized_lines(read_organizations(spark, root), schemas.ORGANIZATION_FIELDS)
