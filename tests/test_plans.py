@@ -48,3 +48,13 @@ def test_enrichment_plan_has_no_python_and_broadcasts_small_sides(spark, sf001):
     shuffles = [line for line in tree.splitlines() if line.strip(" :+-|").startswith("Exchange")]
     # One shuffle to pick the latest detail response per URL, one to regroup fund links.
     assert len(shuffles) <= 2
+
+
+def test_filters_after_a_parse_do_not_rerun_the_parser(spark, sf001):
+    from spark_enrich.plans.inputs import read_organizations
+
+    text = plan_text(read_organizations(spark, sf001))
+    details = text.split("\n\n")
+    filters = [d for d in details if d.lstrip().split("\n")[0].split(" ", 1)[-1].startswith("Filter")]
+    assert filters and all("from_json" not in f for f in filters)
+    assert sum("from_json" in d for d in details if "Generate" in d.split("\n")[0]) == 1
