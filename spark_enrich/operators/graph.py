@@ -9,8 +9,8 @@ aggregations with partial aggregation, so a hot key is combined per partition be
 shuffle; the join that hands a key's label back to its members is salted on the keys
 that hold a large share of the memberships, found once since the memberships are stored),
 then shortcuts every label to its label's label (pointer jumping), which shortens long
-chains exponentially; that join's skew (a giant component shares one label) is split by
-adaptive execution. Each round's labels are stored in the shared work
+chains exponentially; in that join the labels shared by many nodes (a giant component)
+are salted too, found from the stored step of each round. Each round's labels are stored in the shared work
 folder with a flag for the labels that changed, cutting the lineage; the loop ends after
 a round in which none did.
 """
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_enrich.operators.joins import salted_join
+from spark_enrich.operators.joins import salted_join, salted_join_on_left
 from spark_enrich.operators.sketches import heavy_hitters
 from spark_enrich.operators.storage import store
 
@@ -62,11 +62,13 @@ def connected_components(
     for _ in range(max_rounds):
         key_label = m.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         offered = hand_back(key_label)
-        stepped = labels.join(offered, "n", "left").select(
+        stepped = store(labels.join(offered, "n", "left").select(
             "n", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
+        ), "component-steps")
+        # Many nodes share the label of a large component: that label is salted.
+        hot_labels = heavy_hitters(stepped, "label", hot_fraction).select("label")
         parent = stepped.select(F.col("n").alias("p"), F.col("label").alias("plabel"))
-        jumped = stepped.join(parent, stepped["label"] == parent["p"], "left").select(
+        jumped = salted_join_on_left(stepped, parent, "label", "p", "left", hot_keys=hot_labels, salts=salts).select(
             "n", "old", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
         )
         stored = store(jumped.select("n", "label", (F.col("label") != F.col("old")).alias("changed")), "component-labels")

@@ -109,6 +109,40 @@ def semi_join_ignore_case(
     return big.join(keys, F.lower(F.col(big_col)) == F.col("__key"), "left_semi")
 
 
+def salted_join_on_left(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    how: str = "left",
+    *,
+    hot_keys: DataFrame,
+    salts: int = 32,
+) -> DataFrame:
+    """Equi-join that splits hot keys of the left side (the mirror of :func:`salted_join`).
+
+    Left rows of a hot key go to one of ``salts`` slices by a hash of the whole row
+    (deterministic across recomputation); right rows of a hot key are copied into every
+    slice. Each left row appears once and meets all of its partners, so inner and left
+    joins keep their meaning with no filtering afterwards. ``hot_keys`` is one column of
+    at most a bounded number of keys (a heavy-hitter result), broadcast to mark both sides.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    hot = hot_keys.select(F.col(hot_keys.columns[0]).alias("__hot_key"), F.lit(True).alias("__hot"))
+    l_marked = left.join(F.broadcast(hot), F.col(left_key) == F.col("__hot_key"), "left")
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    l_salted = l_marked.select(
+        *[F.col(c) for c in left.columns],
+        F.when(F.col("__hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int").alias("__lsalt"),
+    )
+    r_marked = right.join(F.broadcast(hot), F.col(right_key) == F.col("__hot_key"), "left")
+    copies = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    r_salted = r_marked.select(*[F.col(c) for c in right.columns], F.explode(copies).alias("__rsalt"))
+    cond = (F.col(left_key) == F.col(right_key)) & (F.col("__lsalt") == F.col("__rsalt"))
+    return l_salted.join(r_salted, cond, how).drop("__lsalt", "__rsalt")
+
+
 def reduced_left_join(
     left: DataFrame,
     right: DataFrame,
