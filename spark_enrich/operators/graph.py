@@ -10,7 +10,7 @@ shuffle; the join that hands a key's label back to its members is salted on the
 that hold a large share of the memberships, found once since the memberships are stored),
 then shortcuts every label to its label's label (pointer jumping), which shortens long
 chains exponentially; in that join the labels shared by many nodes (a giant component)
-are salted too, found from the stored step of each round. Each round's labels are stored in the shared work
+are salted too, found from the stored labels of the previous round. Each round's labels are stored in the shared work
 folder with a flag for the labels that changed, cutting the lineage; the loop ends after
 a round in which none did.
 """
@@ -62,11 +62,12 @@ def connected_components(
     for _ in range(max_rounds):
         key_label = m.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         offered = hand_back(key_label)
-        stepped = store(labels.join(offered, "n", "left").select(
+        # Many nodes share the label of a large component: that label is salted. Hot labels
+        # are taken from the stored labels of the previous round, which read cheaply.
+        hot_labels = store(heavy_hitters(labels, "label", hot_fraction).select("label"), "component-hot-labels")
+        stepped = labels.join(offered, "n", "left").select(
             "n", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        ), "component-steps")
-        # Many nodes share the label of a large component: that label is salted.
-        hot_labels = heavy_hitters(stepped, "label", hot_fraction).select("label")
+        )
         parent = stepped.select(F.col("n").alias("p"), F.col("label").alias("plabel"))
         jumped = salted_join_on_left(stepped, parent, "label", "p", "left", hot_keys=hot_labels, salts=salts).select(
             "n", "old", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
