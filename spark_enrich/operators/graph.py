@@ -1,18 +1,18 @@
-"""Connected components of entities linked through shared keys.
-
-The graph is given as memberships ``(node, key)``: two nodes are linked when they share a
-key. No pairs are ever generated inside a key, so a key shared by millions of nodes costs
-one row per member, not one per pair.
-
-Each round propagates the smallest label through the keys (node -> key -> node, two
-aggregations with partial aggregation, so a hot key is combined per partition before the
-shuffle; the join that hands a key's label back to its members is salted on the keys
-that hold a large share of the memberships, found once since the memberships are stored),
-then shortcuts every label to its label's label (pointer jumping), which shortens long
-chains exponentially; in that join the labels shared by many nodes (a giant component)
-are salted too, found from the stored labels of the previous round. Each round's labels are stored in the shared work
-folder with a flag for the labels that changed, cutting the lineage; the loop ends after
-a round in which none did.
+"""Connected components of entities linked directly or through shared keys.
+
+:func:`components` takes links between nodes and alternates two steps until nothing
+changes (the large-star and small-star scheme of Kiveris et al., "Connected Components in
+MapReduce and Beyond", 2014). In the first every node tells its larger neighbours about
+the smallest node it knows; in the second every node tells its smaller ones. The links
+end as one star per component, centred on its smallest node. The number of rounds grows
+with the logarithm of the longest chain, whatever the order of the ids.
+
+:func:`connected_components` takes memberships ``(node, key)``, where nodes that share a
+key are linked. Each member is linked to the smallest member of its key only, so a key
+shared by millions of nodes costs one link per member and no pairs.
+
+A node with very many links makes a hot join key. Both sides of each such join are stored
+tables or fresh scans of them, so adaptive execution can split the hot key's rows.
 """
 
 from __future__ import annotations
@@ -20,62 +20,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_enrich.operators.joins import salted_join, salted_join_on_left
-from spark_enrich.operators.sketches import heavy_hitters
 from spark_enrich.operators.storage import store
 
 
+def _smallest(links: DataFrame) -> DataFrame:
+    """For each node ``u`` of ``links`` the smallest of itself and its neighbours ``v``."""
+    return store(links.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("least")), "component-smallest")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    told = both.where("v > u").join(_smallest(both), "u")
+    return told.select(F.col("v").alias("u"), F.col("least").alias("v"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """``links`` runs from larger to smaller nodes."""
+    smallest = _smallest(links)
+    told = links.join(smallest, "u").where("v != least").select(F.col("v").alias("u"), F.col("least").alias("v"))
+    return told.unionByName(smallest.select("u", F.col("least").alias("v")))
+
+
+def _checksum(links: DataFrame) -> tuple:
+    """Number of links and an order-free sum of their hashes."""
+    row = links.agg(F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()
+    return row["n"], row["h"]
+
+
+def components(links: DataFrame, *, from_col: str = "u", to_col: str = "v") -> DataFrame:
+    """``node, component`` for every node with a link to another; ``component`` is the smallest node reachable.
+
+    Links may point either way and repeat; links of a node to itself and to null are
+    ignored.
+    """
+    u, v = F.col(from_col), F.col(to_col)
+    links = links.where(u != v).select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct()
+    links = store(links, "component-links")
+    seen = _checksum(links)
+    while seen[0]:
+        links = store(_large_star(links).distinct(), "component-links")
+        links = store(_small_star(links).distinct(), "component-links")
+        if (now := _checksum(links)) == seen:
+            break
+        seen = now
+    roots = links.select(F.col("v").alias("node")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component")))
+
+
 def connected_components(
-    nodes: DataFrame,
-    memberships: DataFrame,
-    *,
-    node_col: str = "node",
-    key_col: str = "key",
-    max_rounds: int = 200,
-    hot_fraction: float = 0.01,
-    salts: int = 32,
+    nodes: DataFrame, memberships: DataFrame, *, node_col: str = "node", key_col: str = "key"
 ) -> DataFrame:
     """``node, component, size`` where ``component`` is the smallest node of its component.
 
     ``nodes`` lists every node (one column ``node_col``, distinct, non-null);
     ``memberships`` has ``node_col, key_col``. Nodes without keys are their own component.
-    Raises if the labels have not settled after ``max_rounds`` rounds rather than
-    returning a partial answer.
     """
-    m = memberships.select(F.col(node_col).alias("n"), F.col(key_col).alias("k")).where(
-        F.col("n").isNotNull() & F.col("k").isNotNull()
-    ).distinct()
-    m = store(m, "component-memberships")
-    hot = store(heavy_hitters(m, "k", hot_fraction).select("k"), "component-hot-keys")
-
-    def hand_back(key_labels: DataFrame) -> DataFrame:
-        """Each node's smallest label over its keys; hot keys are salted across tasks."""
-        joined = salted_join(key_labels.withColumnRenamed("k", "__k"), m, "__k", "k", "inner",
-                             hot_fraction=hot_fraction, salts=salts, hot_keys=hot)
-        return joined.groupBy("n").agg(F.min("kl").alias("offer"))
-
-    # First round from the memberships alone: each node takes the smallest member of its keys.
-    first = hand_back(m.groupBy("k").agg(F.min("n").alias("kl")))
-    start = nodes.select(F.col(node_col).alias("n")).join(first, "n", "left")
-    labels = store(start.select("n", F.least(F.col("n"), F.coalesce(F.col("offer"), F.col("n"))).alias("label")),
-                   "component-labels")
-    for _ in range(max_rounds):
-        key_label = m.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        offered = hand_back(key_label)
-        # Many nodes share the label of a large component: that label is salted. Hot labels
-        # are taken from the stored labels of the previous round, which read cheaply.
-        hot_labels = store(heavy_hitters(labels, "label", hot_fraction).select("label"), "component-hot-labels")
-        stepped = labels.join(offered, "n", "left").select(
-            "n", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        parent = stepped.select(F.col("n").alias("p"), F.col("label").alias("plabel"))
-        jumped = salted_join_on_left(stepped, parent, "label", "p", "left", hot_keys=hot_labels, salts=salts).select(
-            "n", "old", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
-        )
-        stored = store(jumped.select("n", "label", (F.col("label") != F.col("old")).alias("changed")), "component-labels")
-        labels = stored.select("n", "label")
-        if stored.where(F.col("changed")).isEmpty():
-            sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-            out = labels.join(sizes, "label")
-            return out.select(F.col("n").alias(node_col), F.col("label").alias("component"), "size")
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
+    members = memberships.select(F.col(node_col).alias("n"), F.col(key_col).alias("k")).where(
+        F.col("n").isNotNull() & F.col("k").isNotNull()).distinct()
+    members = store(members, "component-memberships")
+    smallest = store(members.groupBy("k").agg(F.min("n").alias("v"), F.count("*").alias("size")).where("size > 1"), "component-keys")
+    found = components(members.join(smallest, "k").select(F.col("n").alias("u"), "v"))
+    everyone = nodes.select(F.col(node_col).alias("node")).join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
+    everyone = store(everyone, "component-labels")
+    sizes = store(everyone.groupBy("component").agg(F.count("*").alias("size")), "component-sizes")
+    return everyone.join(sizes, "component").select(F.col("node").alias(node_col), "component", "size")
