@@ -90,10 +90,10 @@ class Gru:
     def forward(self, previous: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
         """States after each step, for ``previous`` classes (steps x lanes); the class number ``classes`` starts a document."""
         w, size, states, trace = self.w, self.hidden, [], []
-        inputs, fresh = w["x"][previous], (previous != self.classes)[..., None]
+        inputs, fresh = w["x"][previous], (previous != self.classes).astype(state.dtype)[..., None]
         for x, carried in zip(inputs, fresh):
             before = state * carried
-            gates = 1 / (1 + np.exp(-(x[:, : 2 * size] + before @ w["u"])))
+            gates = 0.5 + 0.5 * np.tanh(0.5 * (x[:, : 2 * size] + before @ w["u"]))
             update, reset = gates[:, :size], gates[:, size:]
             pushed = before * reset
             new = np.tanh(x[:, 2 * size :] + pushed @ w["c"])
@@ -103,9 +103,10 @@ class Gru:
         return np.stack(states), trace
 
     def log_softmax(self, states: np.ndarray) -> np.ndarray:
-        scores = states @ self.w["o"] + self.w["b"]
-        scores -= scores.max(axis=-1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=-1, keepdims=True))
+        # States lie between -1 and 1, so scores are bounded by the weights and need no shift.
+        scores = states.reshape(-1, self.hidden) @ self.w["o"] + self.w["b"]
+        scores -= np.log(np.exp(scores) @ np.ones((self.classes, 1), scores.dtype))
+        return scores.reshape(*states.shape[:-1], self.classes)
 
     def gradient(self, previous, following, used, state) -> tuple[np.ndarray, np.ndarray]:
         """Gradient of the mean loss over a window, and the state after it."""
@@ -113,25 +114,27 @@ class Gru:
         states, trace = self.forward(previous, state)
         error = np.exp(self.log_softmax(states))
         np.put_along_axis(error, following[..., None], np.take_along_axis(error, following[..., None], -1) - 1, -1)
-        error *= used[..., None] / max(1, used.sum())
+        error *= (used / max(1, used.sum())).astype(error.dtype)[..., None]
         flat_error = error.reshape(-1, self.classes)
-        grads = {"o": states.reshape(-1, size).T @ flat_error, "b": flat_error.sum(0, keepdims=True),
-                 "u": np.zeros_like(w["u"]), "c": np.zeros_like(w["c"])}
-        from_output, inputs = error @ w["o"].T, np.empty((*previous.shape, 3 * size), np.float32)
-        back = np.zeros_like(state)
+        grads = {"o": states.reshape(-1, size).T @ flat_error, "b": flat_error.sum(0, keepdims=True)}
+        before, update, reset, pushed, new = map(np.stack, zip(*trace))
+        to_new, to_update, to_reset = (1 - update) * (1 - new * new), (before - new) * update * (1 - update), before * reset * (1 - reset)
+        carried = (previous != self.classes).astype(states.dtype)[..., None]
+        from_output = (flat_error @ w["o"].T).reshape(states.shape)
+        inputs = np.empty((*previous.shape, 3 * size), states.dtype)
+        back, u_back, c_back = np.zeros_like(state), np.ascontiguousarray(w["u"].T), np.ascontiguousarray(w["c"].T)
         for t in range(len(previous) - 1, -1, -1):
-            before, update, reset, pushed, new = trace[t]
-            d = from_output[t] + back
-            d_new = d * (1 - update) * (1 - new * new)
-            d_pushed = d_new @ w["c"].T
-            d_gates = np.hstack([d * (before - new) * update * (1 - update), d_pushed * before * reset * (1 - reset)])
-            grads["c"] += pushed.T @ d_new
-            grads["u"] += before.T @ d_gates
-            inputs[t, :, : 2 * size], inputs[t, :, 2 * size :] = d_gates, d_new
-            back = (d * update + d_pushed * reset + d_gates @ w["u"].T) * (previous[t] != self.classes)[:, None]
-        one_hot = np.zeros((self.classes + 1, previous.size), np.float32)
+            d, into = from_output[t] + back, inputs[t]
+            d_new = d * to_new[t]
+            d_pushed = d_new @ c_back
+            into[:, :size], into[:, size : 2 * size], into[:, 2 * size :] = d * to_update[t], d_pushed * to_reset[t], d_new
+            back = (d * update[t] + d_pushed * reset[t] + into[:, : 2 * size] @ u_back) * carried[t]
+        flat_inputs = inputs.reshape(-1, 3 * size)
+        grads["u"] = before.reshape(-1, size).T @ flat_inputs[:, : 2 * size]
+        grads["c"] = pushed.reshape(-1, size).T @ flat_inputs[:, 2 * size :]
+        one_hot = np.zeros((self.classes + 1, previous.size), states.dtype)
         one_hot[previous.ravel(), np.arange(previous.size)] = 1
-        grads["x"] = one_hot @ inputs.reshape(-1, 3 * size)
+        grads["x"] = one_hot @ flat_inputs
         return np.concatenate([grads[k].ravel() for k in self.shapes]), states[-1]
 
     def train(self, documents: list[np.ndarray], lanes: int, window: int, rate: float, moments: list | None = None) -> list:
@@ -190,7 +193,7 @@ def log_likelihoods(
     text_col: str = "text",
     frequent_tokens: int = 100_000,
     classes: int = 32,
-    hidden: int = 16,
+    hidden: int = 8,
     lanes: int = 256,
     window: int = 16,
     warm_up_documents: int = 1000,

@@ -63,6 +63,8 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "public domain": ("This is free and unencumbered software released into the public domain.",
                       "To the extent possible under law, the author has waived all copyright and related rights to this work. CC0 1.0"),
 }
+# Every notice holds one of these; paragraphs without any are not classified.
+KEYWORDS = "licen[cs]|permission|redistribut|unencumbered|copyright|GNU|creative commons|SPDX|\\bCC0?\\b"
 OTHER = 0.0
 
 
@@ -146,10 +148,10 @@ def find_licenses(
         F.percentile("confidence", F.lit(1 - false_alarms)).alias("p")).first()["p"]
     threshold = max(surest or 0.0, 0.5)
 
-    # A paragraph without any word pair of the notices cannot pass the comparison below.
-    candidates = paragraphs.select("id", "line", _tokens(F.col("text")).alias("tokens")).select(
-        "id", "line", "tokens", _pairs(F.col("tokens")).alias("pairs")).where(F.arrays_overlap("pairs", every))
-    candidates = candidates.select("id", "line", "pairs", F.concat("tokens", "pairs").alias("terms"))
+    numbered = F.transform("lines", lambda line, i: F.struct(i.alias("line"), line.alias("text")))
+    named = F.filter(numbered, lambda line: F.rlike(line["text"], F.lit(f"(?i){KEYWORDS}")))
+    candidates = rows.select("id", F.explode(named).alias("c")).select("id", "c.line", _tokens(F.col("c.text")).alias("tokens")).select(
+        "id", "line", _pairs(F.col("tokens")).alias("pairs"), _terms(F.col("tokens")).alias("terms"))
     names = F.array(*map(F.lit, NOTICES))
     found = judged(candidates).where(
         (F.col("confidence") >= threshold) & (_shared_with_notices(F.col("pairs"), F.col("label"), known) >= min_shared))
