@@ -109,7 +109,7 @@ def find_licenses(
     id_col: str = "doc_id",
     text_col: str = "text",
     other_examples: int = 3000,
-    width: int = 1 << 14,
+    width: int = 1 << 12,
     false_alarms: float = 0.001,
     min_shared: float = 0.5,
 ) -> DataFrame:
@@ -128,16 +128,14 @@ def find_licenses(
 
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.split(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), "\n").alias("lines"))
     paragraphs = rows.select("id", F.posexplode("lines").alias("line", "text")).where(has_word(F.col("text")))
-    every = F.array(*map(F.lit, sorted({p for pairs in known.values() for p in pairs})))
-    sample = paragraphs.limit(other_examples).select(_tokens(F.col("text")).alias("tokens"))
-    sample = sample.where(F.size(F.array_intersect(_pairs(F.col("tokens")), every)) * 4 < F.size("tokens"))
+    sample = paragraphs.where(~F.rlike("text", F.lit(f"(?i){KEYWORDS}"))).limit(other_examples).select(_tokens(F.col("text")).alias("tokens"))
     other = store(sample.select(F.lit(OTHER).alias("label"), "tokens").coalesce(1), "other-paragraphs")
 
     hashed = _hashed(width)
     examples = notices.withColumn("weight", F.lit(20.0)).unionByName(other.withColumn("weight", F.lit(1.0)))
     examples = hashed.transform(examples.select("label", "weight", _terms(F.col("tokens")).alias("terms"))).coalesce(1)
     model: LogisticRegressionModel = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=1e-3, maxIter=40, standardization=False).fit(examples)
+        family="multinomial", weightCol="weight", regParam=1e-3, maxIter=20, standardization=False).fit(examples)
 
     def judged(terms: DataFrame) -> DataFrame:
         """Adds the likeliest family's number and its probability, the share of no family left aside."""
