@@ -25,8 +25,7 @@ def bounded_broadcast(
     """Store a side once, check its size, and mark it for broadcast only if it is small.
 
     The side is written to the shared work folder, so the join reads the stored rows and
-    the lineage above is cut; the size check reads at most a bounded prefix of the stored
-    rows. Returns the stored side (with a broadcast hint when it fits in ``max_bytes``)
+    the lineage above is cut; the size check is one aggregate over the stored rows. Returns the stored side (with a broadcast hint when it fits in ``max_bytes``)
     and whether it was hinted; beyond the limit the caller's join is a shuffle join.
     """
     stored = store(df, name)

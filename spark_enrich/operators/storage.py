@@ -4,7 +4,7 @@ A stored table is written as Parquet under the shared work folder (the cluster's
 ``spark.checkpoint.dir``) and read back, so later stages read stored rows instead of
 recomputing the plan above, and a lost executor only costs the tasks of the stage it was
 running. :func:`fits_in` then decides from the stored rows whether a table is small
-enough to broadcast, reading at most as many rows as could fit under the limit.
+enough to broadcast.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from spark_enrich.session import fresh_dir
 
-# Smallest size counted for a row, so a limit in bytes bounds the rows to read.
+# Counted for every row beside its values.
 ROW_OVERHEAD_BYTES = 16
 
 
@@ -44,11 +44,8 @@ def store(df: DataFrame, name: str, *, path: str | None = None) -> DataFrame:
 
 
 def fits_in(df: DataFrame, max_bytes: int) -> bool:
-    """Whether ``df`` holds at most ``max_bytes`` (by :func:`row_bytes`); reads a bounded prefix.
+    """Whether the stored table ``df`` holds at most ``max_bytes`` (by :func:`row_bytes`).
 
-    Every row counts at least ``ROW_OVERHEAD_BYTES``, so a table under the limit has fewer
-    than ``max_bytes // ROW_OVERHEAD_BYTES + 1`` rows: only that many are ever read.
+    One plain aggregate: every task adds up its own rows and sends a single number on.
     """
-    cap = max_bytes // ROW_OVERHEAD_BYTES + 1
-    row = df.limit(cap).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes(df)).alias("b")).first()
-    return row["n"] < cap and (row["b"] or 0) <= max_bytes
+    return (df.agg(F.sum(row_bytes(df))).first()[0] or 0) <= max_bytes
