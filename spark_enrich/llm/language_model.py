@@ -245,9 +245,11 @@ def log_likelihoods(
         known, own = shared.value, Gru(classes, hidden, seed)
         own.set(trained)
         for batch in batches:
-            tokens = [tokens_of(text) for text in batch["text"]]
-            numbers = [np.array([known.numbers.get(t, 0) for t in of_text]) for of_text in tokens]
-            rare = [Counter(t for t, i in zip(of_text, n.tolist()) if not i) for of_text, n in zip(tokens, numbers)]
+            numbers, rare = [], []
+            for text in batch["text"]:
+                tokens = tokens_of(text)
+                numbers.append(np.array([known.numbers.get(t, 0) for t in tokens]))
+                rare.append(Counter(t for t, i in zip(tokens, numbers[-1].tolist()) if not i))
             yield pd.DataFrame({
                 "id": batch["id"],
                 "n_tokens": [len(n) for n in numbers],
