@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_enrich.llm.columns import has_word, let
+from spark_enrich.operators.joins import bounded_broadcast
 from spark_enrich.operators.storage import store
 
 
@@ -72,7 +73,7 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     text = F.col(f"`{text_col}`")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                        F.col(f"`{id_col}`").alias("doc_key"), F.xxhash64(text).alias("doc_hash"))
-    cuts = store(repeated_lines(docs, id_col=id_col, text_col=text_col, window=window), "repeated-lines")
+    cuts, _ = bounded_broadcast(repeated_lines(docs, id_col=id_col, text_col=text_col, window=window), name="repeated-lines")
     joined = rows.join(cuts, F.col("doc_key").eqNullSafe(F.col("id")) & (F.col("doc_hash") == F.col("text_hash")), "left")
     text = F.col("doc")[text_col]
     return joined.select(

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_enrich.operators.graph import components
+from spark_enrich.operators.joins import bounded_broadcast
 from spark_enrich.operators.storage import store
 
 BITS = 64
@@ -171,5 +172,6 @@ def keep_one_per_group(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     stay only in groups that no row with an id belongs to.
     """
     groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, **options)
-    names = store(groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select("id").distinct(), "kept-documents")
+    names, _ = bounded_broadcast(
+        groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select("id").distinct(), name="kept-documents")
     return docs.join(names, docs[id_col].eqNullSafe(names["id"]), "left_semi")
