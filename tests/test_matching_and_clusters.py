@@ -34,6 +34,12 @@ def test_connected_components_on_long_chain_and_hub(spark):
     assert got["z1"] == ("z1", 1) and got["z2"] == ("z2", 1)
 
 
+def test_components_of_a_chain_whose_smallest_ids_lie_at_its_ends(spark):
+    chain = [0, *range(199, 1, -1), 1]
+    found = graph.components(spark.createDataFrame(list(zip(chain, chain[1:])), "u long, v long")).collect()
+    assert {tuple(r) for r in found} == {(n, 0) for n in chain}
+
+
 def test_fuzzy_name_match_finds_every_pair_with_exact_similarity(spark, root):
     got = {(r.title, r.org_uuid, r.org_name): r.similarity for r in matching_jobs.fuzzy_name_match(spark, root).collect()}
     want = bf.fuzzy_pairs(root)
