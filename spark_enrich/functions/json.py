@@ -39,13 +39,65 @@ def parse_json(text: Column | str, schema: T.StructType) -> Column:
     """Parse JSON text into a struct of ``schema`` plus a ``_corrupt_record`` field.
 
     The struct is null for blank text. For text that is not one JSON object (cut short,
-    invalid, or an array, string, number or ``null``), ``_corrupt_record`` holds the text.
+    invalid, followed by more text, or an array, string, number or ``null``),
+    ``_corrupt_record`` is set.
     A value of the wrong type inside a valid object also sets ``_corrupt_record`` while
     the other fields are kept, so use :func:`is_json_object_text` or the struct's own
     fields, not ``_corrupt_record`` alone, to decide whether a nested document parsed.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    return F.from_json(_col(text), with_corrupt, _PARSE_OPTIONS)
+    c = _col(text)
+    # The parser itself stops at the end of the first value and ignores what follows.
+    only = F.when(is_single_value(c), c).when(F.btrim(c) != "", F.lit("-"))
+    return F.from_json(only, with_corrupt, _PARSE_OPTIONS)
+
+
+def is_single_value(text: Column | str) -> Column:
+    """True when nothing but white space follows the JSON value that the text starts with.
+
+    Read as the first of two array elements, a value with anything after it gives a syntax
+    error or another number of elements.
+    """
+    pair = F.from_json(F.concat(F.lit("["), _col(text), F.lit(",{}]")), T.ArrayType(T.StructType([])), _PARSE_OPTIONS)
+    return F.coalesce(F.size(pair) == 2, F.lit(False))
+
+
+def parse_element(text: Column | str, schema: T.DataType) -> Column:
+    """Read one array element, given as JSON text, with ``schema``; fields it lacks are null.
+
+    Lists of records inside the element are read item by item, so an item that is not an
+    object becomes a record of nulls and costs no other item.
+    """
+    if not isinstance(schema, T.StructType):
+        return _col(text)
+
+    def is_record_list(field: T.StructField) -> bool:
+        kind = field.dataType
+        return isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType) and len(kind.elementType) > 0
+
+    loose = T.StructType([
+        T.StructField(f.name, T.ArrayType(T.StringType()) if is_record_list(f) else f.dataType) for f in schema.fields])
+
+    def typed(parsed: Column) -> Column:
+        def value(f: T.StructField) -> Column:
+            if not is_record_list(f):
+                return parsed[f.name]
+            return F.transform(parsed[f.name], lambda item: F.from_json(item, f.dataType.elementType, _PARSE_OPTIONS))
+
+        return F.when(parsed.isNotNull(), F.struct(*[value(f).alias(f.name) for f in schema.fields]))
+
+    return F.transform(F.array(F.from_json(_col(text), loose, _PARSE_OPTIONS)), typed)[0]
+
+
+def plain_number(value: Column, text: Column) -> Column:
+    """Decimal text of a number that the parser rewrote with an exponent; other values as they are.
+
+    ``value`` was read as a string from the JSON document ``text``. If it stands there
+    word for word, it is the source's own text.
+    """
+    digits = F.regexp_replace(value.try_cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
+    rewritten = F.regexp_like(value, F.lit(r"^-?[0-9]\.[0-9]+E-?[0-9]+$")) & ~F.contains(text, value)
+    return F.when(rewritten, F.coalesce(digits, value)).otherwise(value)
 
 
 def with_parsed_json(df: DataFrame, text_col: str, schema: T.StructType, out_col: str) -> DataFrame:
@@ -90,4 +142,4 @@ def serialize_json(record: Column) -> Column:
     A null struct gives null; a struct whose fields are all null gives ``{}``. Empty
     arrays stay ``[]`` and null array elements stay ``null``.
     """
-    return F.when(record.isNotNull(), html_escape_json(F.to_json(record)))
+    return F.when(record.isNotNull(), html_escape_json(F.to_json(record, {"ignoreNullFields": "true"})))

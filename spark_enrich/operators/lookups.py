@@ -100,9 +100,11 @@ def lookup_details(
 
     Null when the path is null or empty, when the URL has no usable response, or when the
     page is null. A left join on the URL; the details table has one row per URL.
+    Companies without a URL get keys that no URL has, so they spread over all tasks.
     """
     table = details_table.select(F.col("url").alias("__durl"), F.col("details").alias("__details"))
-    keyed = companies.withColumn("__url", lookup_url(F.col(path_col)))
+    spread = F.concat(F.lit("\0"), F.pmod(F.xxhash64(*companies.columns), F.lit(4096)).cast("string"))
+    keyed = companies.withColumn("__url", F.coalesce(lookup_url(F.col(path_col)), spread))
     joined = keyed.join(table, F.col("__url") == F.col("__durl"), "left")
     return joined.select(*[F.col(c) for c in companies.columns], F.col("__details").alias(out_col))
 

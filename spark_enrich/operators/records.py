@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spark_enrich import schemas
-from spark_enrich.functions.json import CORRUPT_FIELD, parse_json, with_parsed_json
+from spark_enrich.functions.json import CORRUPT_FIELD, parse_element, parse_json, plain_number, with_parsed_json
 
 
 def parse_json_records(
@@ -37,7 +37,11 @@ def parse_json_records(
     tmp = with_parsed_json(tmp, "__text", schema, "__p")
     tmp = tmp.withColumn("__ok", _object_parsed(F.col("__p"), schema))
     cols = [F.col(c) for c in keep]
-    cols += [F.when(F.col("__ok"), F.col("__p")[f.name]).alias(f.name) for f in schema.fields]
+    for f in schema.fields:
+        value = F.col("__p")[f.name]
+        if isinstance(f.dataType, T.StringType):
+            value = plain_number(value, F.col("__text"))
+        cols.append(F.when(F.col("__ok"), value).alias(f.name))
     cols += [F.col("__ok").alias(ok_col), F.when(~F.col("__ok"), F.col("__text")).alias(corrupt_col)]
     return tmp.select(*cols)
 
@@ -73,17 +77,21 @@ def explode_json_path(
     """One row per element of the array found at a dotted JSON ``path`` of each document.
 
     ``pos`` is the element's 0-based place in the array, and ``element`` the element read
-    with ``element_schema``. A document that does not parse, lacks the path, or has a
-    non-array there gives no rows. Each document is parsed once, by an explicit schema
-    that only declares the path, so everything else in the document is skipped.
+    with ``element_schema``; an element of another kind gives null fields and costs no
+    other element. A document that does not parse, lacks the path, or has a non-array
+    there gives no rows. The schema declares only the path, so everything else in the
+    document is skipped.
     """
     keep = [c for c in df.columns if c != json_col] if keep is None else keep
-    schema = schemas.schema_at_path(path, T.ArrayType(element_schema))
+    schema = schemas.schema_at_path(path, T.ArrayType(T.StringType()))
     parsed = parse_json(F.col(json_col), schema)
     array: Column = parsed
     for name in schemas.path_segments(path):
         array = array[name]
-    return df.select(*[F.col(c) for c in keep], F.posexplode(array).alias(pos_col, element_col))
+    texts = df.select(*[F.col(c) for c in keep], F.posexplode(array).alias(pos_col, "__element"))
+    # Parsed inside a generator, so that later filters on the element do not parse it again.
+    element = F.explode(F.array(parse_element("__element", element_schema)))
+    return texts.select(*[F.col(c) for c in keep], pos_col, element.alias(element_col))
 
 
 def tag_source(df: DataFrame, column: str, value: str) -> DataFrame:

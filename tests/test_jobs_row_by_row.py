@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 import pytest
 
 import brute_force as bf
-from spark_enrich.functions.countries import ISO_ALPHA3
 from spark_enrich.plans import companies, lookups, matching, organizations
 
 ROOTS = ("sf0.01", "odd")
@@ -227,6 +226,13 @@ def test_latest_company_snapshot(spark, root):
     assert got == want
 
 
+COUNTRY_CODES = {
+    "China": "CHN", "Denmark": "DNK", "Finland": "FIN", "France": "FRA", "Germany": "DEU", "India": "IND",
+    "Netherlands": "NLD", "Norway": "NOR", "Poland": "POL", "Spain": "ESP", "Sweden": "SWE", "Switzerland": "CHE",
+    "United Kingdom": "GBR", "United States": "USA",
+}
+
+
 def test_composite_key_match(spark, root):
     by_key = defaultdict(list)
     for o in bf.organizations(root):
@@ -234,7 +240,7 @@ def test_composite_key_match(spark, root):
             by_key[(o["name"].lower(), o["country_code"])].append(o["uuid"])
     want = Counter()
     for page, _pos, node in bf.company_nodes(root):
-        title, code = bf.as_text(node.get("title")), ISO_ALPHA3.get(bf.as_text(node.get("country")))
+        title, code = bf.as_text(node.get("title")), COUNTRY_CODES.get(bf.as_text(node.get("country")))
         hits = by_key.get((title.lower(), code), []) if title is not None and code is not None else []
         for u in hits or [None]:
             want[(page["page_id"], bf.as_text(node.get("_id")), title, code, u)] += 1
