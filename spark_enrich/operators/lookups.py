@@ -23,6 +23,14 @@ def _latest(cols: list[str]) -> Column:
     return F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in _RECENCY]))
 
 
+def needed_urls(companies: DataFrame) -> DataFrame:
+    """``kind, url`` of every detail page (``detail``) and fund link (``fund``) of company nodes, repeats kept."""
+    detail = companies.select(F.lit("detail").alias("kind"), lookup_url(F.col("path")).alias("url"))
+    fund = companies.select(F.explode("fund").alias("link")).select(
+        F.lit("fund").alias("kind"), lookup_url(F.col("link.path")).alias("url"))
+    return detail.unionByName(fund).where(F.col("url").isNotNull())
+
+
 def latest_ok_responses(responses: DataFrame) -> DataFrame:
     """One row per URL with a status-200 response: ``url, fetch_id, body`` of the latest.
 

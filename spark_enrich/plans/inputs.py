@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spark_enrich import schemas
 from spark_enrich.operators import records
+from spark_enrich.operators.storage import store
 from spark_enrich.sources.tables import read_table, spread
 
 PAGE_COLUMNS = ["page_id", "listing", "fetched_at"]
@@ -34,6 +35,25 @@ def read_pages(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "company_pages", "page_id", "listing", "fetched_at", "body"))
 
 
+def page_files(spark: SparkSession, current: list[str], divested: list[str]) -> DataFrame:
+    """Listing pages from files that hold one JSON document each, plain or gzip (``.gz``).
+
+    The rows have the columns of the page table; a page's id is a hash of its listing and
+    path, so it is the same in every run. A file named twice in a listing counts once.
+    """
+
+    def listing(paths: list[str], name: str) -> DataFrame:
+        return spark.read.text(sorted(set(paths)), wholetext=True).select(
+            F.xxhash64(F.lit(name), F.col("_metadata.file_path")).alias("page_id"), F.lit(name).alias("listing"),
+            F.col("_metadata.file_modification_time").alias("fetched_at"), F.col("value").alias("body"))
+
+    listings = [(current, schemas.LISTING_CURRENT), (divested, schemas.LISTING_DIVESTED)]
+    parts = [listing(paths, name) for paths, name in listings if paths]
+    if not parts:
+        raise ValueError("no page files given")
+    return spread(store(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), "pages"))
+
+
 def read_company_nodes(spark: SparkSession, root: str) -> DataFrame:
     return company_nodes(read_pages(spark, root))
 

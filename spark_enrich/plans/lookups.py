@@ -71,15 +71,6 @@ def latest_responses(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _needed_urls(spark: SparkSession, root: str) -> DataFrame:
-    nodes = read_company_nodes(spark, root)
-    detail = nodes.select(F.lit("detail").alias("kind"), lookup_url(F.col("path")).alias("url"))
-    fund = nodes.select(F.explode(F.col("fund")).alias("link")).select(
-        F.lit("fund").alias("kind"), lookup_url(F.col("link.path")).alias("url")
-    )
-    return detail.unionByName(fund).where(F.col("url").isNotNull())
-
-
 def _response_state(spark: SparkSession, root: str, kind: str, table: str, payload_path: str) -> DataFrame:
     """Per URL of a response table: has any row, has a 200 row, latest 200 parses, payload non-null."""
     resp = _responses(spark, root, table)
@@ -97,7 +88,7 @@ def _response_state(spark: SparkSession, root: str, kind: str, table: str, paylo
 
 def failed_lookups(spark: SparkSession, root: str) -> DataFrame:
     """Lookup URLs the companies need whose response is missing, failed, unparsable or empty."""
-    needed = _needed_urls(spark, root).groupBy("kind", "url").agg(F.count("*").alias("n_needed"))
+    needed = lookups.needed_urls(read_company_nodes(spark, root)).groupBy("kind", "url").agg(F.count("*").alias("n_needed"))
     states = _response_state(spark, root, "detail", "detail_responses", schemas.DETAIL_PAYLOAD_PATH).unionByName(
         _response_state(spark, root, "fund", "fund_responses", schemas.FUND_PAYLOAD_PATH)
     )
@@ -258,11 +249,11 @@ def enrichment_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def fetch_json_by_url(spark: SparkSession, root: str, tasks: int = 8) -> DataFrame:
+def fetch_json_by_url(spark: SparkSession, root: str) -> DataFrame:
     """Fetch every distinct detail and fund URL the companies need, once, into a stored table.
 
-    Returns ``url, status, fetched_at, body, error``; a URL that could not be reached has
+    Returns ``fetch_id, url, status, fetched_at, body, error``; a URL that could not be reached has
     a null status and the error text.
     """
-    urls = _needed_urls(spark, root).select("url")
-    return fetch.fetch_json_by_url(spark, urls, fresh_dir(spark, "responses"), tasks=tasks)
+    urls = lookups.needed_urls(read_company_nodes(spark, root))
+    return fetch.fetch_json_by_url(spark, urls, fresh_dir(spark, "responses"), attempts=1)
