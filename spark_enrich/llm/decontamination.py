@@ -1,10 +1,9 @@
 """Search for benchmark items inside training documents, also where they were edited.
 
-Seeds are short runs of words of the items. How often each occurs in the documents is
-counted first, and of every few neighbouring seeds of an item only the rarest is used, so
-that common phrases start few comparisons and no stretch of an item is left without a
-seed. Where a document holds a seed, the words around it are aligned with the item by
-Smith-Waterman, which tolerates replaced, missing and added words.
+Every short run of words of an item is a seed, so an edited copy is looked at wherever any
+such run is left unchanged. Where a document holds a seed, the words around it are compared
+with the item: passages that share too few words to reach the least score are passed over,
+the others are aligned by Smith-Waterman, which tolerates replaced, missing and added words.
 
 Items are handled in blocks of bounded size that are sent to the tasks; documents are
 never shuffled.
@@ -50,14 +49,15 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> int:
 class ItemIndex:
     """Benchmark items by their seeds."""
 
-    def __init__(self, items: list[tuple[int, list[bytes], list[int]]], seed_words: int, min_score: float):
+    def __init__(self, items: dict[int, list[bytes]], seed_words: int, min_score: float):
         self.seed_words, self.min_score = seed_words, min_score
-        self.words = {item: words for item, words, _ in items}
-        self.numbers = {item: {w: i for i, w in enumerate(dict.fromkeys(words))} for item, words, _ in items}
+        self.words = items
+        self.counts = {item: Counter(words) for item, words in items.items()}
+        self.numbers = {item: {w: i for i, w in enumerate(counts)} for item, counts in self.counts.items()}
         self.seeds: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
-        for item, words, positions in items:
-            for at in positions:
-                self.seeds[tuple(words[at : at + seed_words])].append((item, at))
+        for item, words in items.items():
+            for at, run in enumerate(_runs(words, seed_words)):
+                self.seeds[run].append((item, at))
 
     def _passages(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """``item, start, end`` of the words around seeds, where passages of one item that overlap are merged."""
@@ -82,7 +82,7 @@ class ItemIndex:
         for item, start, end in self._passages(words):
             target, numbers = self.words[item], self.numbers[item]
             passage = words[start:end]
-            shared = (Counter(target) & Counter(passage)).total()
+            shared = (self.counts[item] & Counter(passage)).total()
             if shared < self.min_score * len(target):  # the score cannot exceed MATCH for each shared word
                 continue
             score = alignment_score(np.array([numbers[w] for w in target]), np.array([numbers.get(w, -1) for w in passage]))
@@ -92,22 +92,6 @@ class ItemIndex:
         return [{"item_id": item, "score": score, "near_word": start} for item, (score, start) in sorted(best.items())]
 
 
-def _seed_counts(docs: DataFrame, text_col: str, seeds: set[tuple], seed_words: int) -> Counter:
-    """How often each of the given seeds occurs in all documents."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                found.update(run for run in _runs(plain_words(text), seed_words) if run in seeds)
-        if found:
-            yield pd.DataFrame({"seed": [b" ".join(s).decode() for s in found], "n": list(found.values())})
-
-    counted = docs.select(F.col(f"`{text_col}`").alias("text")).mapInPandas(count, "seed string, n long")
-    rows = counted.groupBy("seed").agg(F.sum("n").alias("n")).toPandas()  # at most one row per seed of the block
-    return Counter({tuple(s.encode().split()): n for s, n in zip(rows["seed"], rows["n"])})
-
-
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -116,14 +100,13 @@ def benchmark_matches(
     item_col: str = "item_id",
     item_text_col: str = "text",
     seed_words: int = 3,
-    neighbours: int = 3,
     min_score: float = 0.5,
     block_items: int = 5_000,
 ) -> Column:
     """A column for ``docs``: array of ``item_id, score, near_word`` for each item found in ``text_col``.
 
     ``score`` is the alignment's share of the best possible one; items below ``min_score``
-    are left out. Case and ASCII punctuation do not count. Items without an id, without a
+    are left out, as are copies without ``seed_words`` unchanged words in a row. Case and ASCII punctuation do not count. Items without an id, without a
     text or with fewer than ``seed_words`` words are never found; a null or empty text
     holds none. Repeated items with one id count once, the last one given.
     """
@@ -136,17 +119,11 @@ def benchmark_matches(
         items = {i: w for i, t in zip(rows["item"], rows["text"]) if len(w := plain_words(t)) >= seed_words}
         if not items:
             continue
-        counts = _seed_counts(docs, text_col, {run for w in items.values() for run in _runs(w, seed_words)}, seed_words)
-        chosen = []
-        for item, words in items.items():
-            rarity = [counts[run] for run in _runs(words, seed_words)]
-            near = range(max(1, len(rarity) - neighbours + 1))
-            chosen.append((item, words, sorted({min(range(i, min(i + neighbours, len(rarity))), key=rarity.__getitem__) for i in near})))
-        columns.append(_matcher(chosen, seed_words, min_score, kind)(F.col(f"`{text_col}`")))
+        columns.append(_matcher(items, seed_words, min_score, kind)(F.col(f"`{text_col}`")))
     return F.concat(*columns) if columns else F.array().cast(kind)
 
 
-def _matcher(items: list, seed_words: int, min_score: float, kind: str):
+def _matcher(items: dict[int, list[bytes]], seed_words: int, min_score: float, kind: str):
     @F.pandas_udf(kind)
     def match(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         index = ItemIndex(items, seed_words, min_score)

@@ -189,6 +189,18 @@ def test_exact_and_edited_benchmark_items_are_found_and_others_are_not(spark, od
     assert decontamination.drop_contaminated(no_docs, benchmark).count() == 0
 
 
+def test_items_with_words_replaced_all_over_are_found(spark):
+    short, long = [f"s{i}" for i in range(9)], [f"l{i}" for i in range(40)]
+    around = " ".join(f"a{i}" for i in range(30))
+    edited = [short[:4] + ["new"] + short[5:], [w if i % 5 < 4 else "new" for i, w in enumerate(long)]]
+    docs = spark.createDataFrame([(i, f"{around} {' '.join(w)} {around}") for i, w in enumerate(edited)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, " ".join(short)), (1, " ".join(long))], "item_id long, text string")
+    found = docs.select("doc_id", F.explode(decontamination.benchmark_matches(docs, benchmark)).alias("m"))
+    assert {r[:2]: r[2] for r in rows_of(found, "doc_id", "m.item_id", "m.score")} == {
+        (0, 0): pytest.approx(15 / 18), (1, 1): pytest.approx((2 * 32 - 7) / 80)}
+    assert decontamination.drop_contaminated(docs, benchmark).count() == 0
+
+
 def test_alignment_scores_match_the_textbook_recurrence():
     rng = np.random.default_rng(1)
     for _ in range(30):
