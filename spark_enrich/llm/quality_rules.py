@@ -4,7 +4,9 @@ Every document is measured against three rules: too few words, too many words in
 repeated passages, too many symbol characters. Failures are counted per host, and each
 host's failure rate is shrunk towards the rate of all hosts with a beta prior fitted to
 the hosts themselves, so a host with three documents is not condemned for two bad ones. A
-document is kept if it passes the rules and its host's shrunk failure rate is acceptable.
+document is kept if it passes the rules and its host is not condemned. A host is condemned
+only by its own documents: its shrunk failure rate must be too high and also clearly above
+that of all hosts, so where most documents fail, the good ones are still kept.
 
 Only built-in functions are used. The measures are stored once; hosts are aggregated from
 the stored numbers, so a host with a third of all documents is combined per task before
@@ -81,25 +83,29 @@ def measures(text: Column, *, window: int = 8) -> Column:
 
 
 def host_failure_rates(failures: DataFrame) -> DataFrame:
-    """``host, n_docs, n_failed, failure_rate`` from ``host, failed``, rates shrunk by a beta prior.
+    """``host, n_docs, n_failed, failure_rate, above_all`` from ``host, failed``, rates shrunk by a beta prior.
 
     The prior's mean is the share of failures over all documents; its strength comes from
     the spread of the hosts' own rates (method of moments). Hosts that do not differ more
-    than chance explains share one rate.
+    than chance explains share one rate. ``above_all`` tells whether a host's rate exceeds
+    the prior's mean by more than two standard deviations of what is known about the rate.
     """
     hosts = failures.groupBy("host").agg(F.count("*").alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed"))
     hosts = store(hosts, "hosts")
     total = hosts.agg(F.count("*").alias("k"), F.sum("n_docs").alias("n"), F.sum("n_failed").alias("x"),
                       F.sum(F.col("n_docs").cast("double") ** 2).alias("n2")).first()
     if not total["n"]:
-        return hosts.withColumn("failure_rate", F.lit(0.0))
+        return hosts.withColumns({"failure_rate": F.lit(0.0), "above_all": F.lit(False)})
     mean = total["x"] / total["n"]
     spread = hosts.agg(F.sum(F.col("n_docs") * (F.col("n_failed") / F.col("n_docs") - mean) ** 2).alias("s")).first()["s"]
     chance = mean * (1 - mean)
     scale = total["n"] - total["n2"] / total["n"]
     between = (spread - (total["k"] - 1) * chance) / scale if scale > 0 else 0.0
     strength = min(max(chance / between - 1, 1.0), 1e9) if between > 0 else 1e9
-    return hosts.withColumn("failure_rate", (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength))
+    rate = F.col("failure_rate")
+    deviation = F.sqrt(rate * (1 - rate) / (F.col("n_docs") + strength + 1))
+    return hosts.withColumn("failure_rate", (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength)).withColumn(
+        "above_all", (F.col("n_failed") > mean * F.col("n_docs")) & (rate - mean > 2 * deviation))
 
 
 def judge(
@@ -118,7 +124,7 @@ def judge(
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeated_percent``
     per cent of them in repeated windows. ``kept`` also asks for at most
     ``max_symbol_percent`` symbols per 100 word characters and for a host whose shrunk
-    failure rate is at most ``max_host_failure_rate``.
+    failure rate is at most ``max_host_failure_rate`` or not clearly above that of all hosts.
 
     A null text counts as empty and fails; documents with a null host form one host.
     Repeated rows are judged each. With ``keep_text=False`` the text is left out of ``doc``.
@@ -133,10 +139,10 @@ def judge(
         (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeated_percent * m["n_words"]),
     ).withColumn("failed", F.col("base_failed") | (100 * m["n_symbols"] > max_symbol_percent * m["word_chars"]))
     hosts = store(host_failure_rates(measured.select("host", "failed")), "host-rates").select(
-        F.col("host").alias("judged_host"), F.col("failure_rate").alias("host_failure_rate"))
+        F.col("host").alias("judged_host"), F.col("failure_rate").alias("host_failure_rate"), "above_all")
     return measured.join(hosts, F.col("host").eqNullSafe(F.col("judged_host")), "left").select(
         "doc", "measures", "base_failed", "host_failure_rate",
-        (~F.col("failed") & (F.col("host_failure_rate") <= max_host_failure_rate)).alias("kept"))
+        (~F.col("failed") & ((F.col("host_failure_rate") <= max_host_failure_rate) | ~F.col("above_all"))).alias("kept"))
 
 
 def keep_good_documents(docs: DataFrame, **options) -> DataFrame:

@@ -74,6 +74,19 @@ def test_a_bad_host_loses_its_documents_and_a_small_one_is_not_judged_by_two(spa
     assert quality_rules.keep_good_documents(no_docs).count() == 0
 
 
+def test_good_documents_stay_where_most_documents_fail(spark):
+    good = " ".join(f"w{i}" for i in range(40))
+
+    def kept(hosts):
+        rows = [(good if i >= failed else "short", host) for host, (n, failed) in hosts.items() for i in range(n)]
+        docs = spark.createDataFrame(rows, "text string, source string")
+        return Counter(r[0] for r in rows_of(quality_rules.keep_good_documents(docs), "source"))
+
+    assert kept({"only": (100, 70)}) == {"only": 30}
+    assert kept({f"h{i}": (50, 35) for i in range(8)}) == {f"h{i}": 15 for i in range(8)}
+    assert kept({"worst": (900, 880), "fair": (300, 90), "small": (1, 0)}) == {"fair": 210, "small": 1}
+
+
 def test_repeated_line_windows_go_and_their_first_occurrence_stays(spark, odd_docs, no_docs):
     texts = {1: "a\nb\n\nc\nd\ne", 2: "x\nb\nc\nd\ny", 3: "b\nc", 4: "k\nl\nm\nk\nl\nm\nz", 5: None}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
