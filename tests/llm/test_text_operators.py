@@ -298,5 +298,23 @@ def test_licence_notices_are_named_and_other_text_is_not(spark, odd_docs):
     assert {i: f for i, f in found.items() if f} == {-1: ["apache"], -2: ["gpl"], -5: ["mit"]}
 
 
+def test_notices_are_found_among_other_text_on_their_line(spark, odd_docs):
+    # The names and the prose around the notices are made up for the test.
+    prose = "the boats came back to the harbour in the evening and everyone went home to eat " * 4
+    texts = {
+        1: (license_scan.NOTICES["mit"][0], ["mit"]),
+        2: ("Copyright (c) 2020 Jane Doe. Licensed under the MIT License.", ["mit"]),
+        3: ("# SPDX-License-Identifier: Apache-2.0", ["apache"]),
+        4: (f"{prose} Licensed under the Apache License, Version 2.0. {prose}", ["apache"]),
+        5: ("SPDX-License-Identifier: LGPL-2.1-or-later", ["lgpl"]),
+        6: ("SPDX-License-Identifier: BSD-3-Clause", ["bsd"]),
+        7: (f"{prose} The inn was licensed under the old act, with the permission of the mayor. {prose}", []),
+    }
+    docs = odd_docs.select("doc_id", "text").where("doc_id > 13").unionByName(
+        spark.createDataFrame([(-i, t) for i, (t, _) in texts.items()], "doc_id long, text string"))
+    found = dict(rows_of(license_scan.find_licenses(docs), "id", "families"))
+    assert {-i: found[-i] for i in texts} == {-i: families for i, (_, families) in texts.items()}
+
+
 def test_no_documents_hold_no_licences(no_docs):
     assert license_scan.find_licenses(no_docs).count() == 0
