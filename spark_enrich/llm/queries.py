@@ -19,6 +19,7 @@ from spark_enrich.llm import (
     secret_scan,
     simhash,
     substring_dedup,
+    vector_dedup,
 )
 
 
@@ -97,3 +98,9 @@ def score_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def find_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence families named in every document, with the lines that name them."""
     return license_scan.find_licenses(_documents(spark, root)).withColumnRenamed("id", "doc_id")
+
+
+def group_near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its number of near duplicates, its group, and whether it stays as the group's only one."""
+    groups = vector_dedup.near_duplicate_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+    return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
