@@ -116,12 +116,13 @@ def is_blank(text: Column | str) -> Column:
 
 
 def is_json_object_text(text: Column | str) -> Column:
-    """True when the text is one syntactically complete JSON object.
+    """True when the text is one syntactically complete JSON object and nothing else.
 
-    A flat probe with no fields: it fails exactly on syntax errors and non-objects.
+    A flat probe with no fields: it fails exactly on syntax errors and non-objects, but
+    does not see what follows the object.
     """
     probe = F.from_json(_col(text), T.StructType([T.StructField(CORRUPT_FIELD, T.StringType())]), _PARSE_OPTIONS)
-    return F.coalesce(probe.isNotNull() & probe[CORRUPT_FIELD].isNull(), F.lit(False))
+    return F.coalesce(probe.isNotNull() & probe[CORRUPT_FIELD].isNull(), F.lit(False)) & is_single_value(text)
 
 
 def html_escape_json(json_text: Column) -> Column:

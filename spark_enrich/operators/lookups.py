@@ -8,6 +8,8 @@ instead of one request per company.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,14 @@ def _latest(cols: list[str]) -> Column:
     return F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in _RECENCY]))
 
 
-def needed_urls(companies: DataFrame) -> DataFrame:
-    """``kind, url`` of every detail page (``detail``) and fund link (``fund``) of company nodes, repeats kept."""
-    detail = companies.select(F.lit("detail").alias("kind"), lookup_url(F.col("path")).alias("url"))
-    fund = companies.select(F.explode("fund").alias("link")).select(
-        F.lit("fund").alias("kind"), lookup_url(F.col("link.path")).alias("url"))
+def needed_urls(companies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``kind, url`` of every detail page (``detail``) and fund link (``fund``) of company nodes, repeats kept.
+
+    The columns ``keep`` of the companies come first.
+    """
+    detail = companies.select(*keep, F.lit("detail").alias("kind"), lookup_url(F.col("path")).alias("url"))
+    fund = companies.select(*keep, F.explode("fund").alias("link")).select(
+        *keep, F.lit("fund").alias("kind"), lookup_url(F.col("link.path")).alias("url"))
     return detail.unionByName(fund).where(F.col("url").isNotNull())
 
 
