@@ -134,13 +134,14 @@ def prefix_trie(
         children.withColumnRenamed("parent", "prefix"), "prefix", "left")
     measured = store(measured.select("prefix", "parent", "id", F.col("prefix.position").alias("depth"), "n_convs", F.coalesce("n_children", F.lit(0)).alias("n_children"),
                                      "n_leaves", (F.col("member_bytes") - F.col("stored_bytes")).alias("saved_tokens")), "measured-nodes")
-    root = everyone.agg(F.min("id").alias("id"), F.count("*").alias("n_convs")).where("n_convs > 0")
-    top = measured.where("depth = 1").agg(F.count("*").alias("n_children"), F.greatest(F.sum("n_leaves"), F.lit(1)).alias("n_leaves"),
-                                          F.coalesce(F.sum("saved_tokens"), F.lit(0)).alias("saved_tokens"))
     at_root = F.struct(F.lit(0).cast("long").alias("position"), *[F.lit(0).cast("long").alias(f"h{k}") for k in range(HASHES)])
-    root = root.withColumn("k", F.lit(0)).join(top.withColumn("k", F.lit(0)), "k").select(
-        at_root.alias("prefix"), F.lit(None).cast(measured.schema["parent"].dataType).alias("parent"), "id", F.lit(0).cast("long").alias("depth"), "n_convs",
-        "n_children", "n_leaves", "saved_tokens")
+    nothing = F.lit(0).cast("long")
+    below_root = everyone.select("id", F.lit(1).alias("n_convs"), *[nothing.alias(c) for c in ("n_children", "n_leaves", "saved_tokens")]).unionByName(
+        measured.where("depth = 1").select(F.lit(None).cast(everyone.schema["id"].dataType).alias("id"), nothing.alias("n_convs"),
+                                           F.lit(1).cast("long").alias("n_children"), "n_leaves", "saved_tokens"))
+    root = below_root.agg(F.min("id").alias("id"), *[F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")]).where("n_convs > 0").select(
+        at_root.alias("prefix"), F.lit(None).cast(measured.schema["parent"].dataType).alias("parent"), "id", nothing.alias("depth"), "n_convs",
+        "n_children", F.greatest("n_leaves", F.lit(1)).alias("n_leaves"), "saved_tokens")
     all_nodes = store(measured.unionByName(root), "all-nodes")
     parents = all_nodes.where("n_children > 0").select(F.col("prefix").alias("parent"), F.col("id").alias("parent_conv_id"))
     all_nodes = all_nodes.join(parents, "parent", "left").select(
