@@ -9,9 +9,9 @@ from pathlib import Path
 
 import duckdb
 
-from spark_enrich.plans import companies, lookups, matching, organizations
+from spark_enrich.plans import companies, lookups, matching, organizations, portfolio
 
-JOB_MODULES = (companies, organizations, lookups, matching)
+JOB_MODULES = (companies, organizations, lookups, matching, portfolio)
 
 
 def job(name: str):
@@ -33,6 +33,8 @@ def duckdb_rows(root: str, sql: str) -> list[tuple]:
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9)
     if isinstance(v, datetime.datetime):
