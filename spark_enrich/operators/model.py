@@ -6,6 +6,8 @@ model is Spark ML logistic regression, trained where the data lives.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -41,6 +43,20 @@ def pair_features(pairs: DataFrame, left_col: str, right_col: str) -> DataFrame:
     ).drop("__lf", "__rf")
 
 
+def train_scorer(reviews: DataFrame, *, left_col: str = "company_title", right_col: str = "org_name",
+                 label_col: str = "is_match") -> Callable[[DataFrame], DataFrame]:
+    """Learn from reviewed pairs; the result adds ``score``, the probability of a match, to pairs of the same columns."""
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    train = assembler.transform(pair_features(reviews, left_col, right_col)).withColumn("label", F.col(label_col).cast("double"))
+    model = LogisticRegression(maxIter=100, regParam=0.01).fit(train)
+
+    def score(pairs: DataFrame) -> DataFrame:
+        scored = model.transform(assembler.transform(pair_features(pairs, left_col, right_col)))
+        return scored.select(*[F.col(c) for c in pairs.columns], vector_to_array(F.col("probability"))[1].alias("score"))
+
+    return score
+
+
 def score_held_out(
     reviews: DataFrame,
     held_out: Column,
@@ -55,9 +71,5 @@ def score_held_out(
     Returns ``id_col, score`` with ``score`` the predicted probability of a match. Only the
     two names feed the model; ids, reviewers and times are not used.
     """
-    feats = pair_features(reviews.withColumn("__held", held_out), left_col, right_col)
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(feats)
-    train = assembled.where(~F.col("__held")).withColumn("label", F.col(label_col).cast("double"))
-    model = LogisticRegression(maxIter=100, regParam=0.01).fit(train)
-    scored = model.transform(assembled.where(F.col("__held")))
-    return scored.select(F.col(id_col), vector_to_array(F.col("probability"))[1].alias("score"))
+    score = train_scorer(reviews.where(~held_out), left_col=left_col, right_col=right_col, label_col=label_col)
+    return score(reviews.where(held_out)).select(F.col(id_col), "score")
