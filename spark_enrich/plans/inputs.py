@@ -54,6 +54,14 @@ def page_files(spark: SparkSession, current: list[str], divested: list[str]) ->
     return spread(store(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), "pages"))
 
 
+def page_lines(current: DataFrame, divested: DataFrame) -> DataFrame:
+    """Listing pages from text lines that hold one JSON document each, with the columns of the page table."""
+    pages = current.select(F.lit(schemas.LISTING_CURRENT).alias("listing"), F.col("line").alias("body")).unionByName(
+        divested.select(F.lit(schemas.LISTING_DIVESTED).alias("listing"), F.col("line").alias("body")))
+    numbered = pages.select(F.monotonically_increasing_id().alias("page_id"), "listing", F.current_timestamp().alias("fetched_at"), "body")
+    return spread(store(numbered, "pages"))
+
+
 def read_company_nodes(spark: SparkSession, root: str) -> DataFrame:
     return company_nodes(read_pages(spark, root))
 
