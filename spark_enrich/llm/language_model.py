@@ -261,10 +261,11 @@ def log_likelihoods(
                 "times": [list(r.values()) for r in rare],
             })
 
-    id_type = chosen.schema["id"].dataType.simpleString()
-    scored = chosen.mapInPandas(score, f"id {id_type}, n_tokens long, n_frequent long, log_counts double, log_model double, "
+    # Ids are text inside the tasks: pandas would turn a whole column with one null into inexact floats.
+    id_type = chosen.schema["id"].dataType
+    scored = chosen.withColumn("id", F.col("id").cast("string")).mapInPandas(score, "id string, n_tokens long, n_frequent long, log_counts double, log_model double, "
                                        "rare array<string>, times array<long>")
-    scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "scored-documents")
+    scored = store(scored.select("*", F.monotonically_increasing_id().alias("row")).withColumn("id", F.col("id").cast(id_type)), "scored-documents")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", "r.rare", "r.times")
     found = rare.join(counts, rare["rare"] == counts["token"]).groupBy("row").agg(
         F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("log_rare"))

@@ -196,11 +196,13 @@ def pack(
         end = np.array([end_id], "<u4")
         for batch in batches:
             for doc_id, text in zip(batch["id"], batch["text"], strict=True):
-                sequences.add(None if pd.isna(doc_id) else int(doc_id), np.concatenate([ids.of_text(text), end]))
+                sequences.add(doc_id, np.concatenate([ids.of_text(text), end]))
             yield sequences.taken()
         sequences.finish()
         yield sequences.taken()
 
-    chosen = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    # Ids are text inside the tasks: pandas would turn a whole column with one null into inexact floats.
+    chosen = docs.select(F.col(f"`{id_col}`").cast("long").cast("string").alias("id"), F.col(f"`{text_col}`").alias("text"))
     return chosen.mapInPandas(
-        fill, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+        fill, "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    ).withColumn("doc_id", F.col("doc_id").cast("long"))

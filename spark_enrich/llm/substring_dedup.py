@@ -70,7 +70,8 @@ def remove_repeated_passages(
     other, so they do not make each other lose words. Rows without an id neither lose words
     nor make others lose any.
     """
-    chosen = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+    # Ids are text inside the tasks: pandas would turn a whole column with one null into inexact floats.
+    chosen = docs.select(F.col(f"`{id_col}`").cast("long").cast("string").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     characters = chosen.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-characters // BLOCK_CHARACTERS))
 
@@ -80,7 +81,7 @@ def remove_repeated_passages(
             hashes = [np.unique(phrase_hashes(t.encode().split(), phrase_words)) for t in known["text"]]
             if not hashes:
                 continue
-            ids = np.repeat(known["id"].to_numpy(np.int64), [len(h) for h in hashes])
+            ids = np.repeat(known["id"].to_numpy().astype(np.int64), [len(h) for h in hashes])
             every = np.concatenate(hashes)
             rows = [(block, *_packed(ids[at], every[at])) for block, at in _by_block(every, blocks)]
             yield pd.DataFrame(rows, columns=["block", "docs", "hashes"])
@@ -118,6 +119,6 @@ def remove_repeated_passages(
 
     later = (chosen.mapInPandas(send, "block long, docs binary, hashes binary")
              .groupBy("block").applyInPandas(find_later, "part long, docs binary, hashes binary"))
-    parted = chosen.withColumn("part", F.coalesce(F.pmod("id", F.lit(blocks)), F.lit(0)).cast("long"))
+    parted = chosen.withColumn("part", F.coalesce(F.pmod(F.col("id").cast("long"), F.lit(blocks)), F.lit(0)).cast("long"))
     return parted.groupBy("part").cogroup(later.groupBy("part")).applyInPandas(
-        cut, "id long, n_words long, kept_text string, removed array<array<int>>")
+        cut, "id string, n_words long, kept_text string, removed array<array<int>>").withColumn("id", F.col("id").cast("long"))

@@ -318,3 +318,15 @@ def test_notices_are_found_among_other_text_on_their_line(spark, odd_docs):
 
 def test_no_documents_hold_no_licences(no_docs):
     assert license_scan.find_licenses(no_docs).count() == 0
+
+
+def test_large_ids_beside_a_missing_one_stay_exact(spark):
+    passage = " ".join(f"word{i}" for i in range(40))
+    ids = [2**60 + 1, 2**60 + 2, 2**60 + 3, None]
+    docs = spark.createDataFrame([(i, passage) for i in ids], "doc_id long, text string").coalesce(1)
+    cut = rows_of(substring_dedup.remove_repeated_passages(docs), "id", "kept_text")
+    assert sorted(cut, key=str) == sorted([(ids[0], passage), (ids[1], ""), (ids[2], ""), (None, passage)], key=str)
+    packed = packing.pack(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    assert {r[0] for r in rows_of(packed, "doc_id")} == set(ids)
+    scored = language_model.log_likelihoods(docs, F.lit(True))
+    assert sorted(map(str, (r[0] for r in rows_of(scored, "id")))) == sorted(map(str, ids))
