@@ -14,6 +14,8 @@ without Python on the executors.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -110,8 +112,10 @@ NOTICES: dict[str, tuple[str, ...]] = {
 }
 # Words in a stretch of a notice and in a window of a paragraph. Windows start every STRETCH words, so each stretch lies whole in one.
 STRETCH, WINDOW = 12, 24
-# Every notice holds one of these; paragraphs without any are not classified.
+# Most notices hold one of these; for the others _gate() adds a word of their own. Paragraphs without any are not classified.
 KEYWORDS = "licen[cs]|permission|redistribut|unencumbered|copyright|GNU|creative commons|SPDX|\\bCC0?\\b"
+# Text that holds so much of a notice's stretch is no example of other text.
+RESEMBLES = 0.5
 OTHER = 0.0
 
 
@@ -142,6 +146,13 @@ def _share_of_notice(pairs: Column, label: Column, stretches: list[list[list[str
                                    lambda s: F.size(F.array_intersect(s, pairs)) / F.size(s)))
 
 
+def _gate(stretches: list[list[str]], common: dict[str, int]) -> str:
+    """A pattern that every stretch of a notice holds: the keywords, and for stretches without any their rarest word."""
+    plain = [tokens for tokens in stretches if not re.search(KEYWORDS, " ".join(tokens), re.IGNORECASE)]
+    words = {min(tokens, key=lambda word: (common.get(word, 0), -len(word), word)) for tokens in plain}
+    return "(?i)" + "|".join([KEYWORDS, *(f"\\b{word}\\b" for word in sorted(words))])
+
+
 def _notice_rows(spark: SparkSession) -> DataFrame:
     """``label, tokens`` for each stretch of a notice, without those that several families share."""
     rows = [(float(i), text) for i, texts in enumerate(NOTICES.values(), 1) for text in texts]
@@ -167,9 +178,10 @@ def find_licenses(
 ) -> DataFrame:
     """``id, families, notices`` for every row: the distinct families found, and ``line, family, confidence`` of each notice.
 
-    ``other_examples`` bounds the paragraphs of ``docs`` that the classifier learns other
-    text from; every paragraph is scanned. At most a share ``false_alarms`` of them may be
-    surer of a family than the threshold. ``min_contained`` is the share of a notice's stretch
+    ``other_examples`` bounds the paragraphs of ``docs``, spread evenly by a hash, that show
+    the classifier other text; every paragraph is scanned. The threshold leaves at most a
+    share ``false_alarms`` of such text surer of a family, unless known notices would be
+    lost by it. ``min_contained`` is the share of a notice's stretch
     that must stand in the text. Null and empty texts hold no notice; repeated
     rows are scanned each.
     """
@@ -185,12 +197,18 @@ def find_licenses(
 
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.split(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), "\n").alias("lines"))
     paragraphs = rows.select("id", F.posexplode("lines").alias("line", "text")).where(has_word(F.col("text")))
-    sample = paragraphs.where(~F.rlike("text", F.lit(f"(?i){KEYWORDS}"))).limit(other_examples).select(
-        F.explode(_cut(_tokens(F.col("text")), WINDOW, STRETCH)).alias("tokens"))
-    other = store(sample.select(F.lit(OTHER).alias("label"), "tokens").coalesce(1), "other-paragraphs")
+    sample = paragraphs.orderBy(F.xxhash64("id", "line", "text")).limit(other_examples).select(
+        F.xxhash64("text").alias("paragraph"), F.explode(_cut(_tokens(F.col("text")), WINDOW, STRETCH)).alias("tokens"))
+    resembles = F.greatest(*[_share_of_notice(_pairs(F.col("tokens")), F.lit(i), stretches) for i in range(1, len(NOTICES) + 1)])
+    # Half of the paragraphs teach the model what other text is, the other half set its threshold.
+    other = store(sample.where(resembles < RESEMBLES).select(
+        F.lit(OTHER).alias("label"), "tokens", (F.col("paragraph") % 2 == 0).alias("learnt")).coalesce(1), "other-paragraphs")
+    common = {r["word"]: r["count"] for r in other.select(F.explode("tokens").alias("word")).groupBy("word").count().collect()}
+    gate = F.lit(_gate([r["tokens"] for r in notices.select("tokens").collect()], common))
 
     hashed = _hashed(width)
-    examples = notices.withColumn("weight", F.lit(20.0)).unionByName(other.withColumn("weight", F.lit(1.0)))
+    examples = notices.withColumn("weight", F.lit(20.0)).unionByName(
+        other.where("learnt").select("label", "tokens", F.lit(1.0).alias("weight")))
     examples = hashed.transform(examples.select("label", "weight", terms(F.col("tokens")))).coalesce(1)
     model: LogisticRegressionModel = LogisticRegression(
         family="multinomial", weightCol="weight", regParam=1e-3, maxIter=20, standardization=False).fit(examples)
@@ -200,15 +218,17 @@ def find_licenses(
         scored = model.transform(hashed.transform(windows)).withColumn("p", F.slice(vector_to_array("probability"), 2, len(NOTICES)))
         return scored.withColumn("confidence", F.array_max("p")).withColumn("label", F.array_position("p", F.col("confidence")))
 
-    surest = judged(other.select(terms(F.col("tokens")))).agg(
+    surest = judged(other.where("not learnt").select(terms(F.col("tokens")))).agg(
         F.percentile("confidence", F.lit(1 - false_alarms)).alias("p")).first()["p"]
-    threshold = max(surest or 0.0, 0.5)
+    # Text that quotes unknown licences can be sure of a family, too; it must not hide the known notices.
+    least_sure = judged(notices.select(F.col("label").alias("family"), terms(F.col("tokens")))).where("label = family").agg(F.min("confidence")).first()[0]
+    threshold = min(max(surest or 0.0, 0.5), least_sure or 0.5)
 
     numbered = F.transform("lines", lambda line, i: F.struct(i.alias("line"), line.alias("text")))
-    named = F.filter(numbered, lambda line: F.rlike(line["text"], F.lit(f"(?i){KEYWORDS}")))
+    named = F.filter(numbered, lambda line: F.rlike(line["text"], gate))
     windows = rows.select("id", F.explode(named).alias("c")).select(
         "id", "c.line", F.explode(_cut(_tokens(F.col("c.text")), WINDOW, STRETCH)).alias("tokens"))
-    candidates = windows.where(F.rlike(F.array_join("tokens", " "), F.lit(f"(?i){KEYWORDS}"))).select(
+    candidates = windows.where(F.rlike(F.array_join("tokens", " "), gate)).select(
         "id", "line", _pairs(F.col("tokens")).alias("pairs"), terms(F.col("tokens")))
     names = F.array(*map(F.lit, NOTICES))
     found = judged(candidates).where(

@@ -330,3 +330,15 @@ def test_large_ids_beside_a_missing_one_stay_exact(spark):
     assert {r[0] for r in rows_of(packed, "doc_id")} == set(ids)
     scored = language_model.log_likelihoods(docs, F.lit(True))
     assert sorted(map(str, (r[0] for r in rows_of(scored, "id")))) == sorted(map(str, ids))
+
+
+def test_every_notice_is_found_beside_notices_of_unknown_licences(spark):
+    notices = [(family, text) for family, texts in license_scan.NOTICES.items() for text in texts]
+    shared = {text for family, text in notices if any(text == t and family != f for f, t in notices)}
+    prose = [" ".join(f"{a}{b}" for b in "rstuvw" for a in ("mo", "la", "ki")) + f" {i}" for i in range(600)]
+    # Invented lines in the style of a licence that has no notice here.
+    unknown = ["Licensed under the Harbour Public Licence, version 2 or later, with all permissions of that licence."] * 8
+    texts = [text for _, text in notices] + prose + unknown
+    found = dict(rows_of(license_scan.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "id", "families"))
+    assert all(family in found[i] for i, (family, text) in enumerate(notices) if text not in shared)
+    assert not any(found[i] for i in range(len(notices), len(texts)))
