@@ -22,10 +22,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
     """Texts without repeated line passages; documents of which nothing is left go."""
     cleaned = line_dedup.remove_repeated_lines(docs)
     changed = F.col("n_removed_lines") > 0
-    replaced = {
-        "text": F.col("new_text"),
-        "n_chars": F.when(changed, F.length("new_text")).otherwise(F.col("doc.n_chars")).cast(docs.schema["n_chars"].dataType),
-    }
+    replaced = {"text": F.col("new_text")}
+    if "n_chars" in docs.columns:
+        replaced["n_chars"] = F.when(changed, F.length("new_text")).otherwise(F.col("doc.n_chars")).cast(docs.schema["n_chars"].dataType)
     kept = cleaned.where(~changed | (F.btrim("new_text") != ""))
     return kept.select(*[replaced.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 

@@ -48,7 +48,10 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     firsts = found.groupBy("h1", "h2").agg(F.min(F.struct("id", "text_hash", "start")).alias("first"), F.count("*").alias("n"))
     firsts = store(firsts.where("n > 1").drop("n"), "repeated-line-windows")
     later = found.join(firsts, ["h1", "h2"]).where(F.struct("id", "text_hash", "start") > F.col("first"))
-    covered = F.flatten(F.collect_list(F.sequence("start", F.col("start") + (window - 1))))
+    # A passage that repeats at once overlaps its own first occurrence, of which no line goes.
+    same = F.col("id").eqNullSafe(F.col("first.id")) & F.col("text_hash").eqNullSafe(F.col("first.text_hash"))
+    start = F.when(same, F.greatest("start", F.col("first.start") + window)).otherwise(F.col("start"))
+    covered = F.flatten(F.collect_list(F.sequence(start, F.col("start") + (window - 1))))
     return later.groupBy("id", "text_hash").agg(F.array_distinct(covered).alias("removed"))
 
 
