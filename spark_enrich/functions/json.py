@@ -89,25 +89,30 @@ def parse_element(text: Column | str, schema: T.DataType) -> Column:
     return F.transform(F.array(F.from_json(_col(text), loose, _PARSE_OPTIONS)), typed)[0]
 
 
-def plain_number(value: Column, text: Column) -> Column:
-    """Decimal text of a number that the parser rewrote with an exponent; other values as they are.
+def exact_numbers(text: Column | str) -> Column:
+    """JSON text whose numbers with a fraction or an exponent are strings.
 
-    ``value`` was read as a string from the JSON document ``text``. If it stands there
-    word for word, it is the source's own text.
+    The parser reads such numbers as doubles, which loses digits and writes large and small
+    ones with an exponent; as strings they keep the source's text. Whole numbers are exact
+    anyway. Only documents that may hold such a number are rewritten.
     """
-    digits = F.regexp_replace(value.try_cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
-    rewritten = F.regexp_like(value, F.lit(r"^-?[0-9]\.[0-9]+E-?[0-9]+$")) & ~F.contains(text, value)
-    return F.when(rewritten, F.coalesce(digits, value)).otherwise(value)
+    c = _col(text)
+    # Everything up to the next such number: punctuation, whole strings and whole numbers.
+    before = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9]++(?![0-9.eE]))*+)'
+    quoted = F.regexp_replace(c, before + r"(-?[0-9]++[0-9.eE+-]++)", '$1"$2"')
+    return F.when(F.rlike(c, F.lit(r"[:,\[]\s*+-?[0-9]++[.eE]")), quoted).otherwise(c)
 
 
 def with_parsed_json(df: DataFrame, text_col: str, schema: T.StructType, out_col: str) -> DataFrame:
     """``df`` plus ``out_col``, the :func:`parse_json` struct of ``text_col``, parsed once per row.
 
+    For schemas of text fields: numbers keep their text (:func:`exact_numbers`).
+
     The parse runs inside a generator (the explode of a one-element array). Filters on the
     parsed value cannot be pushed beneath a generator, so a later ``where`` on its fields
     reads the parsed struct instead of re-running the JSON parser for every reference.
     """
-    return df.select("*", F.explode(F.array(parse_json(F.col(text_col), schema))).alias(out_col))
+    return df.select("*", F.explode(F.array(parse_json(exact_numbers(text_col), schema))).alias(out_col))
 
 
 def is_blank(text: Column | str) -> Column:

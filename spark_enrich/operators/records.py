@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spark_enrich import schemas
-from spark_enrich.functions.json import CORRUPT_FIELD, parse_element, parse_json, plain_number, with_parsed_json
+from spark_enrich.functions.json import CORRUPT_FIELD, exact_numbers, parse_element, parse_json, with_parsed_json
 
 
 def parse_json_records(
@@ -38,10 +38,7 @@ def parse_json_records(
     tmp = tmp.withColumn("__ok", _object_parsed(F.col("__p"), schema))
     cols = [F.col(c) for c in keep]
     for f in schema.fields:
-        value = F.col("__p")[f.name]
-        if isinstance(f.dataType, T.StringType):
-            value = plain_number(value, F.col("__text"))
-        cols.append(F.when(F.col("__ok"), value).alias(f.name))
+        cols.append(F.when(F.col("__ok"), F.col("__p")[f.name]).alias(f.name))
     cols += [F.col("__ok").alias(ok_col), F.when(~F.col("__ok"), F.col("__text")).alias(corrupt_col)]
     return tmp.select(*cols)
 
@@ -84,7 +81,8 @@ def explode_json_path(
     """
     keep = [c for c in df.columns if c != json_col] if keep is None else keep
     schema = schemas.schema_at_path(path, T.ArrayType(T.StringType()))
-    parsed = parse_json(F.col(json_col), schema)
+    text = exact_numbers(json_col) if isinstance(element_schema, T.StructType) else F.col(json_col)
+    parsed = parse_json(text, schema)
     array: Column = parsed
     for name in schemas.path_segments(path):
         array = array[name]

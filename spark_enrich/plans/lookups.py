@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_enrich import schemas
-from spark_enrich.functions.json import is_json_object_text, parse_json, with_parsed_json
+from spark_enrich.functions.json import exact_numbers, is_json_object_text, parse_json, with_parsed_json
 from spark_enrich.functions.json import serialize_json as serialize_json_expr
 from spark_enrich.functions.text import flatten_rich_text as flatten_rich_text_expr
 from spark_enrich.functions.text import lookup_url
@@ -153,7 +153,7 @@ def serialize_json(spark: SparkSession, root: str) -> DataFrame:
     envelope = schemas.schema_at_path(schemas.FUND_PAYLOAD_PATH, schemas.FUND_DATA)
     resp = _responses(spark, root, "fund_responses").where(F.col("status") == 200)
     resp = resp.where(is_json_object_text(F.col("body")))
-    rec = parse_json(F.col("body"), envelope)["result"]["data"]["sanityFund"]
+    rec = parse_json(exact_numbers("body"), envelope)["result"]["data"]["sanityFund"]
     return resp.select("fetch_id", serialize_json_expr(rec).alias("json"))
 
 

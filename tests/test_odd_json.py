@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from spark_enrich import schemas
 from spark_enrich.functions.countries import country_alpha3
-from spark_enrich.operators.lookups import lookup_details
+from spark_enrich.operators.lookups import fund_records, lookup_details
 from spark_enrich.operators.records import explode_json_path, parse_json_records
 from spark_enrich.streaming import companies as streaming
 
@@ -22,11 +22,22 @@ def test_text_after_the_object_makes_a_line_corrupt(spark):
 
 
 def test_numbers_keep_their_decimal_text(spark):
-    texts = {"12345678.9": "12345678.9", "25000000.0": "25000000", "7": "7", "1.5": "1.5", "0.00001": "0.00001",
-             "123456789012": "123456789012", '"2.5E7"': "2.5E7"}
+    numbers = ["12345678.9", "25000000.0", "25000000.5", "7", "-1.50", "0.00001", "123456789012345678901", "0.12345678901234567891", "1e3"]
+    texts = {t: t for t in numbers} | {'"2.5E7"': "2.5E7", '"a, 1.5 \\\\"': "a, 1.5 \\", '"\\": 2.5"': '": 2.5'}
     lines = spark.createDataFrame([(f'{{"name":{t}}}',) for t in texts], "line string")
     rows = parse_json_records(lines, "line", schemas.ORGANIZATION).collect()
     assert {r.line[8:-1]: r.name for r in rows} == texts
+    nodes = ", ".join(f'{{"_id": {t}, "fund": [{{"title": {t}}}]}}' for t in texts)
+    pages = spark.createDataFrame([('{"result":{"data":{"allSanityCompanyPage":{"nodes":[' + nodes + "]}}}}",)], "body string")
+    rows = explode_json_path(pages, "body", schemas.LISTING_NODES_PATH, schemas.COMPANY).collect()
+    assert [r.element["_id"] for r in rows] == [r.element.fund[0].title for r in rows] == list(texts.values())
+
+
+def test_a_body_with_text_after_the_object_counts_as_unparsable(spark):
+    body = '{"result":{"data":{"sanityFund":{"title":"F","size":25000000.5}}}}'
+    responses = spark.createDataFrame([(1, "a", body), (2, "b", body + " trailing")], "fetch_id long, url string, body string")
+    found = {r.url: (r.parsed, r.record and r.record["size"]) for r in fund_records(responses).collect()}
+    assert found == {"a": (True, "25000000.5"), "b": (False, None)}
 
 
 def test_odd_elements_cost_only_themselves(spark):
