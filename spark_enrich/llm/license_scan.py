@@ -197,12 +197,12 @@ def find_licenses(
 
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.split(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), "\n").alias("lines"))
     paragraphs = rows.select("id", F.posexplode("lines").alias("line", "text")).where(has_word(F.col("text")))
-    sample = paragraphs.orderBy(F.xxhash64("id", "line", "text")).limit(other_examples).select(
-        F.xxhash64("text").alias("paragraph"), F.explode(_cut(_tokens(F.col("text")), WINDOW, STRETCH)).alias("tokens"))
+    sample = paragraphs.orderBy(F.xxhash64("id", "line", "text")).limit(other_examples).repartition(
+        spark.sparkContext.defaultParallelism).select(F.xxhash64("text").alias("paragraph"), F.explode(_cut(_tokens(F.col("text")), WINDOW, STRETCH)).alias("tokens"))
     resembles = F.greatest(*[_share_of_notice(_pairs(F.col("tokens")), F.lit(i), stretches) for i in range(1, len(NOTICES) + 1)])
     # Half of the paragraphs teach the model what other text is, the other half set its threshold.
     other = store(sample.where(resembles < RESEMBLES).select(
-        F.lit(OTHER).alias("label"), "tokens", (F.col("paragraph") % 2 == 0).alias("learnt")).coalesce(1), "other-paragraphs")
+        F.lit(OTHER).alias("label"), "tokens", (F.col("paragraph") % 2 == 0).alias("learnt")), "other-paragraphs")
     common = {r["word"]: r["count"] for r in other.select(F.explode("tokens").alias("word")).groupBy("word").count().collect()}
     gate = F.lit(_gate([r["tokens"] for r in notices.select("tokens").collect()], common))
 
