@@ -347,4 +347,4 @@ def test_every_notice_is_found_beside_notices_of_unknown_licences(spark):
 def test_a_line_repeated_at_once_keeps_its_first_window(spark):
     docs = spark.createDataFrame([(1, "a line\n" * 5), (2, "x\n" + "a line\n" * 4 + "y"), (3, "p\nq\np\nq\np\nq")], "doc_id long, text string")
     found = {r["doc"]["doc_id"]: r["new_text"] for r in line_dedup.remove_repeated_lines(docs).collect()}
-    assert found == {1: "a line\na line\na line\n", 2: "x\ny", 3: "p\nq\np\nq"} or found[3] == "p\nq\np"
+    assert found == {1: "a line\na line\na line\n", 2: "x\ny", 3: "p\nq\np"}
