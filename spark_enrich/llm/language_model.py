@@ -1,14 +1,15 @@
-"""Log-likelihood of documents under a small gated recurrent language model.
+"""Log-likelihood of documents under a gated recurrent language model.
 
-The vocabulary is factored into classes of about equal frequency: the network predicts the
-class of the next word from all words before it, and within its class a word is as likely
-as its share of the class's occurrences. Word counts cover every training document and are
-aggregated by Spark. Frequent words, a bounded number, go to the tasks as a table; the
-counts of rarer words are joined on by Spark.
+The output softmax is factored into classes. For the most frequent words the network first
+predicts the class of the next word and then the word among those of its class, both from all
+words before it. Every other word belongs to a class of words with the same ending; the network
+predicts the class, and within it a word is as likely as its share of the class's occurrences.
+Word counts cover every training document and are aggregated by Spark. Frequent words, a
+bounded number, go to the tasks as a table; the counts of rarer words are joined on by Spark.
 
 Documents run through the network in parallel lanes, back to back, each from a fresh state
 that is carried through the whole text. Training is truncated backpropagation in numpy:
-after a start on a few documents every task continues on its own share of all training
+after a start on a bounded sample every task continues on its own share of all training
 documents, and the tasks' weights are averaged.
 """
 
@@ -18,18 +19,24 @@ import heapq
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_enrich.llm.quality_classifier import sum_vectors
 from spark_enrich.operators.storage import store
 
 # Counts as a token after the last word; no word contains white space.
 END = " "
 
+# Logit of outputs that stand for no word.
+NEVER = -30.0
+
+# The model's weights travel from the tasks in this many parts.
+WEIGHT_PARTS = 64
+
 
 def tokens_of(text: str | None) -> list[bytes]:
     """Words with A-Z lower-cased, then the end token."""
@@ -54,31 +61,60 @@ def count_tokens(docs: DataFrame, *, flush_at: int = 500_000) -> DataFrame:
 
 
 class Vocabulary:
-    """Frequent tokens with their classes and counts; class 0 holds all other tokens."""
+    """Frequent tokens with their counts, and the symbols that the network reads and predicts.
+
+    The first ``class_words * word_classes`` symbols are the most frequent tokens, in order.
+    The others stand for all remaining tokens, by their last two bytes.
+    """
 
-    def __init__(self, frequent: pd.DataFrame, total: int, distinct: int, classes: int):
+    def __init__(self, frequent: pd.DataFrame, word_classes: int, class_words: int, endings: int):
         frequent = frequent.sort_values(["n", "token"], ascending=[False, True])
-        n = frequent["n"].to_numpy(float)
-        mass = np.cumsum(n) - n
-        of_token = 1 + np.minimum(mass * (classes - 1) / max(n.sum(), 1), classes - 2).astype(int)
-        self.classes, self.total, self.distinct = classes, total, distinct
-        self.numbers = {t.encode(): i for i, t in enumerate(frequent["token"], 1)}
-        self.of_token = np.concatenate([[0], of_token]).astype(np.int16)
-        # The tail is smoothed by one, with one more token for all that were never seen.
-        self.tail_mass = total - n.sum() + (distinct - len(n)) + 1
-        mass_of_class = np.bincount(of_token, weights=n, minlength=classes)
-        self.log_in_class = np.concatenate([[0.0], np.log10(n) - np.log10(mass_of_class[of_token])])
+        tokens, n = [t.encode() for t in frequent["token"]], frequent["n"].to_numpy(float)
+        self.words, self.endings = word_classes * class_words, endings
+        self.numbers = {t: i for i, t in enumerate(tokens, 1)}
         self.log_count = np.concatenate([[0.0], np.log10(n + 1)])
+        symbols = [i if i < self.words else self.by_ending(t) for i, t in enumerate(tokens)]
+        self.symbols = np.array([0, *symbols], np.int32)
+        self.word_counts = np.zeros((word_classes, class_words))
+        self.word_counts.flat[: len(n)] = n[: self.words]
+        # Remaining tokens are smoothed by one, with one more token in each class for all that were never seen.
+        self.ending_mass = np.ones(endings)
+
+    def by_ending(self, token: bytes) -> int:
+        return self.words + crc32(token[-2:]) % self.endings
+
+    def weigh_endings(self, counts: DataFrame) -> None:
+        """Set the mass of each ending from the counts of all tokens, less those predicted as words."""
+        ending = F.crc32(F.substring(F.col("token").cast("binary"), -2, 2)) % self.endings
+        for row in counts.groupBy(ending.alias("ending")).agg(F.sum(F.col("n") + 1).alias("mass")).collect():
+            self.ending_mass[row["ending"]] += row["mass"]
+        for token, number in self.numbers.items():
+            if number <= self.words:
+                self.ending_mass[crc32(token[-2:]) % self.endings] -= self.word_counts.flat[number - 1] + 1
+
+    def encode(self, text: str | None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Tokens, their numbers (0 for rare ones) and their symbols."""
+        tokens, number = tokens_of(text), self.numbers.get
+        numbers = np.array([number(t, 0) for t in tokens])
+        symbols = self.symbols[numbers]
+        for i in np.flatnonzero(numbers == 0).tolist():
+            symbols[i] = self.by_ending(tokens[i])
+        return tokens, numbers, symbols
 
 
 class Gru:
-    """Gated recurrent unit over token classes with a softmax over the next class."""
+    """Gated recurrent unit over embedded symbols with a class-factored softmax over the next one."""
 
-    def __init__(self, classes: int, hidden: int, seed: int):
+    def __init__(self, word_classes: int, class_words: int, endings: int, hidden: int, seed: int):
         rng = np.random.default_rng(seed)
-        self.classes, self.hidden = classes, hidden
-        self.shapes = {"x": (classes + 1, 3 * hidden), "u": (hidden, 2 * hidden), "c": (hidden, hidden), "o": (hidden, classes), "b": (1, classes)}
-        self.set(np.concatenate([(rng.normal(size=s) * (0.2 if k != "b" else 0)).ravel() for k, s in self.shapes.items()]))
+        self.word_classes, self.class_words, self.hidden = word_classes, class_words, hidden
+        words, classes = word_classes * class_words, word_classes + endings
+        self.start = words + endings
+        self.class_of = np.concatenate([np.arange(words) // class_words, np.arange(word_classes, classes)])
+        self.shapes = {"e": (self.start + 1, hidden), "x": (hidden, 3 * hidden), "u": (hidden, 2 * hidden), "c": (hidden, hidden),
+                       "o": (hidden, classes), "b": (1, classes), "w": (word_classes, hidden, class_words), "v": (word_classes, 1, class_words)}
+        scale = {"e": 0.5, "b": 0, "v": 0, "w": 0.02, "o": 0.02}
+        self.set(np.concatenate([(rng.normal(size=s) * scale.get(k, 0.3)).ravel() for k, s in self.shapes.items()]))
 
     def set(self, flat: np.ndarray) -> None:
         """Use these weights; the named arrays are views of them."""
@@ -87,10 +123,16 @@ class Gru:
             self.w[name] = self.flat[at : at + np.prod(shape)].reshape(shape)
             at += np.prod(shape)
 
+    def start_from_counts(self, word_counts: np.ndarray, ending_mass: np.ndarray) -> None:
+        """Make the untrained network predict every symbol by its frequency."""
+        mass = np.concatenate([word_counts.sum(1), ending_mass])
+        self.w["b"][0] = np.log(np.maximum(mass / mass.sum(), np.exp(NEVER)))
+        self.w["v"][:, 0] = np.log(np.maximum(word_counts / np.maximum(word_counts.sum(1, keepdims=True), 1), np.exp(NEVER)))
+
     def forward(self, previous: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each step, for ``previous`` classes (steps x lanes); the class number ``classes`` starts a document."""
+        """States after each step, for ``previous`` symbols (steps x lanes); the symbol ``start`` begins a document."""
         w, size, states, trace = self.w, self.hidden, [], []
-        inputs, fresh = w["x"][previous], (previous != self.classes).astype(state.dtype)[..., None]
+        inputs, fresh = w["e"][previous] @ w["x"], (previous != self.start).astype(state.dtype)[..., None]
         for x, carried in zip(inputs, fresh):
             before = state * carried
             gates = 0.5 + 0.5 * np.tanh(0.5 * (x[:, : 2 * size] + before @ w["u"]))
@@ -102,25 +144,51 @@ class Gru:
             states.append(state)
         return np.stack(states), trace
 
-    def log_softmax(self, states: np.ndarray) -> np.ndarray:
-        # States lie between -1 and 1, so scores are bounded by the weights and need no shift.
-        scores = states.reshape(-1, self.hidden) @ self.w["o"] + self.w["b"]
-        scores -= np.log(np.exp(scores) @ np.ones((self.classes, 1), scores.dtype))
-        return scores.reshape(*states.shape[:-1], self.classes)
+    def predict(self, states: np.ndarray, following: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None, dict]:
+        """Log-probability of every following symbol, one row per state.
+
+        With a ``weight`` for each row, also the gradient of the weighted loss by the states
+        and by the output weights.
+        """
+        w, rows, classes = self.w, np.arange(len(states)), self.class_of[following]
+        scores = _log_softmax(states @ w["o"] + w["b"])
+        logs, back, grads = scores[rows, classes], None, {}
+        if weight is not None:
+            error = _error(scores, classes, weight)
+            back = error @ w["o"].T
+            grads = {"o": states.T @ error, "b": error.sum(0), "w": np.zeros_like(w["w"]), "v": np.zeros_like(w["v"])}
+        order = np.argsort(classes, kind="stable")
+        bounds = np.searchsorted(classes[order], np.arange(self.word_classes + 1)).tolist()
+        order = order[: bounds[-1]]
+        by_class, words = states[order], following[order] % self.class_words
+        in_class, from_words = np.empty(len(order), states.dtype), np.empty_like(by_class)
+        weights = None if weight is None else weight[order]
+        for c, (first, last) in enumerate(zip(bounds, bounds[1:])):
+            if first == last:
+                continue
+            own, word = by_class[first:last], words[first:last]
+            scores = _log_softmax(own @ w["w"][c] + w["v"][c])
+            in_class[first:last] = scores[rows[: last - first], word]
+            if weight is not None:
+                error = _error(scores, word, weights[first:last])
+                np.matmul(error, w["w"][c].T, out=from_words[first:last])
+                np.matmul(own.T, error, out=grads["w"][c])
+                grads["v"][c] = error.sum(0)
+        logs[order] += in_class
+        if weight is not None:
+            back[order] += from_words
+        return logs, back, grads
 
     def gradient(self, previous, following, used, state) -> tuple[np.ndarray, np.ndarray]:
         """Gradient of the mean loss over a window, and the state after it."""
         w, size = self.w, self.hidden
         states, trace = self.forward(previous, state)
-        error = np.exp(self.log_softmax(states))
-        np.put_along_axis(error, following[..., None], np.take_along_axis(error, following[..., None], -1) - 1, -1)
-        error *= (used / max(1, used.sum())).astype(error.dtype)[..., None]
-        flat_error = error.reshape(-1, self.classes)
-        grads = {"o": states.reshape(-1, size).T @ flat_error, "b": flat_error.sum(0, keepdims=True)}
+        weight = (used / max(1, used.sum())).astype(states.dtype).ravel()
+        _, from_output, grads = self.predict(states.reshape(-1, size), following.ravel(), weight)
+        from_output = from_output.reshape(states.shape)
         before, update, reset, pushed, new = map(np.stack, zip(*trace))
         to_new, to_update, to_reset = (1 - update) * (1 - new * new), (before - new) * update * (1 - update), before * reset * (1 - reset)
-        carried = (previous != self.classes).astype(states.dtype)[..., None]
-        from_output = (flat_error @ w["o"].T).reshape(states.shape)
+        carried = (previous != self.start).astype(states.dtype)[..., None]
         inputs = np.empty((*previous.shape, 3 * size), states.dtype)
         back, u_back, c_back = np.zeros_like(state), np.ascontiguousarray(w["u"].T), np.ascontiguousarray(w["c"].T)
         for t in range(len(previous) - 1, -1, -1):
@@ -132,14 +200,16 @@ class Gru:
         flat_inputs = inputs.reshape(-1, 3 * size)
         grads["u"] = before.reshape(-1, size).T @ flat_inputs[:, : 2 * size]
         grads["c"] = pushed.reshape(-1, size).T @ flat_inputs[:, 2 * size :]
-        one_hot = np.zeros((self.classes + 1, previous.size), states.dtype)
-        one_hot[previous.ravel(), np.arange(previous.size)] = 1
-        grads["x"] = one_hot @ flat_inputs
+        grads["x"] = w["e"][previous.ravel()].T @ flat_inputs
+        order = np.argsort(previous, axis=None, kind="stable")
+        symbols, first = np.unique(previous.ravel()[order], return_index=True)
+        grads["e"] = np.zeros_like(w["e"])
+        grads["e"][symbols] = np.add.reduceat((flat_inputs @ w["x"].T)[order], first)
         return np.concatenate([grads[k].ravel() for k in self.shapes]), states[-1]
 
     def train(self, documents: list[np.ndarray], lanes: int, window: int, rate: float, moments: list | None = None) -> list:
         """One pass over the documents with Adam steps; returns the optimizer's moments."""
-        previous, following, used, _ = in_lanes(documents, lanes, self.classes)
+        previous, following, used, _ = in_lanes(documents, lanes, self.start)
         m, v, steps = moments or [np.zeros_like(self.flat), np.zeros_like(self.flat), 0]
         state = np.zeros((previous.shape[1], self.hidden), np.float32)
         for t in range(0, len(previous), window):
@@ -151,36 +221,50 @@ class Gru:
         return [m, v, steps]
 
     def log10_likelihoods(self, documents: list[np.ndarray], lanes: int, window: int) -> np.ndarray:
-        """Of each document's classes; the state is carried from its first token to its last."""
-        previous, following, used, owner = in_lanes(documents, lanes, self.classes)
+        """Of each document's symbols; the state is carried from its first token to its last."""
+        previous, following, used, owner = in_lanes(documents, lanes, self.start)
         state, totals = np.zeros((previous.shape[1], self.hidden), np.float32), np.zeros(len(documents))
         for t in range(0, len(previous), window):
             part = slice(t, t + window)
             states, _ = self.forward(previous[part], state)
-            state = states[-1]
-            logs = np.take_along_axis(self.log_softmax(states), following[part][..., None], -1)[..., 0]
-            totals += np.bincount(owner[part][used[part]], weights=logs[used[part]], minlength=len(documents))
+            state, counted = states[-1], used[part]
+            logs, *_ = self.predict(states[counted], following[part][counted])
+            totals += np.bincount(owner[part][counted], weights=logs, minlength=len(documents))
         return totals / np.log(10)
 
 
+def _log_softmax(scores: np.ndarray) -> np.ndarray:
+    # States lie between -1 and 1, so scores are bounded by the weights and need no shift.
+    return scores - np.log(np.exp(scores) @ np.ones((scores.shape[1], 1), scores.dtype))
+
+
+def _error(log_probabilities: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Gradient of the weighted loss by the scores below a softmax."""
+    error = np.exp(log_probabilities)
+    error[np.arange(len(error)), target] -= 1
+    return error * weight[:, None]
+
+
 def in_lanes(documents: list[np.ndarray], lanes: int, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Previous class, next class, whether used, and document number, each steps x lanes.
+    """Previous symbol, next symbol, whether used, and document number, each steps x lanes.
 
-    Documents are dealt to the least filled lane, longest first, and never cut.
+    Documents are dealt to the least filled lane, longest first, and never cut. Beside a very
+    long document fewer lanes are used, so that at most about half of all places stay empty.
     """
     order = sorted(range(len(documents)), key=lambda i: -len(documents[i]))
-    filled = [(0, lane) for lane in range(min(lanes, len(documents)))]
+    needed = -(-sum(map(len, documents)) // max(map(len, documents)))
+    filled = [(0, lane) for lane in range(min(lanes, needed))]
     places = []
     for i in order:
         at, lane = heapq.heappop(filled)
         places.append((i, at, lane))
         heapq.heappush(filled, (at + len(documents[i]), lane))
     shape = (max(at for at, _ in filled), len(filled))
-    previous, following = np.full(shape, start, np.int64), np.zeros(shape, np.int64)
-    used, owner = np.zeros(shape, bool), np.zeros(shape, np.int64)
+    previous, following = np.full(shape, start, np.int32), np.zeros(shape, np.int32)
+    used, owner = np.zeros(shape, bool), np.zeros(shape, np.int32)
     for i, at, lane in places:
-        classes, end = documents[i], at + len(documents[i])
-        previous[at + 1 : end, lane], following[at:end, lane] = classes[:-1], classes
+        symbols, end = documents[i], at + len(documents[i])
+        previous[at + 1 : end, lane], following[at:end, lane] = symbols[:-1], symbols
         used[at:end, lane], owner[at:end, lane] = True, i
     return previous, following, used, owner
 
@@ -192,11 +276,14 @@ def log_likelihoods(
     id_col: str = "doc_id",
     text_col: str = "text",
     frequent_tokens: int = 100_000,
-    classes: int = 32,
-    hidden: int = 8,
+    word_classes: int = 32,
+    class_words: int = 64,
+    endings: int = 64,
+    hidden: int = 16,
     lanes: int = 256,
     window: int = 16,
     warm_up_documents: int = 1000,
+    warm_up_characters: int = 20_000,
     rate: float = 0.01,
     seed: int = 3,
 ) -> DataFrame:
@@ -206,75 +293,93 @@ def log_likelihoods(
     trained on. ``base_score`` is the log10 probability by smoothed word frequency alone,
     ``score`` that of the recurrent model. A null or empty text is the end token alone.
     Without training rows all tokens are unknown, and both scores are 0.
+
+    Training starts on ``warm_up_documents`` texts of at most ``warm_up_characters``, chosen by
+    a hash, and goes on with all training rows. ``word_classes * class_words`` words are
+    predicted one by one, all others by their ending and frequency.
     """
     chosen = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     training = chosen.where(learn_from)
     counts = store(count_tokens(training), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    vocabulary = Vocabulary(_most_frequent(counts, frequent_tokens), total, distinct, classes)
+    vocabulary = Vocabulary(_most_frequent(counts, frequent_tokens), word_classes, class_words, endings)
+    vocabulary.weigh_endings(counts)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def classes_of(texts: pd.Series) -> list[np.ndarray]:
-        number, of_token = shared.value.numbers.get, shared.value.of_token
-        return [of_token[[number(t, 0) for t in tokens_of(text)]] for text in texts]
+    def new_model() -> Gru:
+        return Gru(word_classes, class_words, endings, hidden, seed)
 
-    model = Gru(classes, hidden, seed)
-    first = training.limit(warm_up_documents).toPandas()
-    if len(first):
-        documents, moments = classes_of(first["text"]), None
-        for _ in range(3):
-            moments = model.train(documents, 32, window, rate, moments)
+    model = new_model()
+    model.start_from_counts(vocabulary.word_counts, vocabulary.ending_mass)
+    short = training.where(F.coalesce(F.length("text"), F.lit(0)) <= warm_up_characters)
+    first = short.select("text").orderBy(F.xxhash64("text"), "text").limit(warm_up_documents).toPandas()
+    if total:
+        documents, moments = [vocabulary.encode(text)[2] for text in first["text"]], None
+        for _ in range(3 if documents else 0):
+            moments = model.train(documents, 64, window, rate, moments)
 
         def continue_training(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, moments = Gru(classes, hidden, seed), None
+            own, moments = new_model(), None
             own.set(start)
             weight = 0
             for batch in batches:
                 if len(batch):
-                    moments = own.train(classes_of(batch["text"]), lanes, window, rate / 5, moments)
+                    moments = own.train([shared.value.encode(text)[2] for text in batch["text"]], lanes, window, rate / 5, moments)
                     weight += len(batch)
             if weight:
-                yield pd.DataFrame({"weights": [np.append(own.flat * weight, weight).astype(float)]})
+                parts = np.array_split(np.append(own.flat.astype(float) * weight, weight), WEIGHT_PARTS)
+                yield pd.DataFrame({"part": range(WEIGHT_PARTS), "weights": parts})
 
         start = model.flat.copy()
-        sums = sum_vectors(training.mapInPandas(continue_training, "weights array<double>"), "weights")
+        sums = _summed(training.select("text").mapInPandas(continue_training, "part int, weights array<double>"))
         model.set(sums[:-1] / sums[-1])
     trained = model.flat
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, own = shared.value, Gru(classes, hidden, seed)
+        known, own = shared.value, new_model()
         own.set(trained)
+        log_mass = np.concatenate([np.zeros(known.words), np.log10(known.ending_mass)])
         for batch in batches:
-            numbers, rare = [], []
+            numbers, symbols, rare, in_class = [], [], [], []
             for text in batch["text"]:
-                tokens = tokens_of(text)
-                numbers.append(np.array([known.numbers.get(t, 0) for t in tokens]))
-                rare.append(Counter(t for t, i in zip(tokens, numbers[-1].tolist()) if not i))
+                tokens, n, s = known.encode(text)
+                numbers.append(n)
+                symbols.append(s)
+                rare.append(Counter(tokens[i] for i in np.flatnonzero(n == 0).tolist()))
+                in_class.append(known.log_count[n[s >= known.words]].sum() - log_mass[s].sum())
             yield pd.DataFrame({
                 "id": batch["id"],
                 "n_tokens": [len(n) for n in numbers],
                 "n_frequent": [int(np.count_nonzero(n)) for n in numbers],
                 "log_counts": [known.log_count[n].sum() for n in numbers],
-                "log_model": own.log10_likelihoods([known.of_token[n] for n in numbers], lanes, window)
-                + [known.log_in_class[n].sum() for n in numbers],
+                "log_model": own.log10_likelihoods(symbols, lanes, window) + in_class if len(batch) else [],
                 "rare": [[t.decode() for t in r] for r in rare],
                 "times": [list(r.values()) for r in rare],
             })
 
     # Ids are text inside the tasks: pandas would turn a whole column with one null into inexact floats.
     id_type = chosen.schema["id"].dataType
-    scored = chosen.withColumn("id", F.col("id").cast("string")).mapInPandas(score, "id string, n_tokens long, n_frequent long, log_counts double, log_model double, "
-                                       "rare array<string>, times array<long>")
+    scored = chosen.withColumn("id", F.col("id").cast("string")).mapInPandas(
+        score, "id string, n_tokens long, n_frequent long, log_counts double, log_model double, rare array<string>, times array<long>")
     scored = store(scored.select("*", F.monotonically_increasing_id().alias("row")).withColumn("id", F.col("id").cast(id_type)), "scored-documents")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", "r.rare", "r.times")
     found = rare.join(counts, rare["rare"] == counts["token"]).groupBy("row").agg(
         F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("log_rare"))
     joined = scored.drop("rare", "times").join(found, "row", "left").fillna(0, ["n_rare", "log_rare"])
-    n, tail = F.col("n_tokens"), F.col("n_tokens") - F.col("n_frequent")
     return joined.select(
         "id", "n_tokens", (F.col("n_frequent") + F.col("n_rare")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + F.col("log_rare") - n * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (F.col("log_model") + F.col("log_rare") - tail * float(np.log10(vocabulary.tail_mass))).alias("score"))
+        (F.col("log_counts") + F.col("log_rare") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
+        (F.col("log_model") + F.col("log_rare") if total else F.lit(0.0)).alias("score"))
+
+
+def _summed(parts: DataFrame) -> np.ndarray:
+    """The sum of the tasks' weights, added up part by part so that no task receives all of them."""
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"part": rows["part"][:1], "weights": [rows["weights"].sum()]})
+
+    summed = parts.groupBy("part").applyInPandas(add, "part int, weights array<double>").toPandas()
+    return np.concatenate(summed.sort_values("part")["weights"].to_list())
 
 
 def _most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:

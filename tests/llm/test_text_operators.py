@@ -249,8 +249,9 @@ def test_isotonic_values_never_fall():
 
 def test_recurrent_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
-    model = language_model.Gru(5, 4, 1)
-    previous, following, used, _ = language_model.in_lanes([rng.integers(0, 5, n) for n in (3, 7, 2, 9, 4)], 2, 5)
+    model = language_model.Gru(3, 4, 2, 4, 1)
+    documents = [rng.integers(0, 14, n) for n in (3, 7, 2, 9, 4)]
+    previous, following, used, _ = language_model.in_lanes(documents, 2, model.start)
     weights, state = model.flat.astype(np.float64), np.zeros((2, 4))
 
     def loss(flat):
@@ -258,8 +259,8 @@ def test_recurrent_gradients_match_finite_differences():
         for name, shape in model.shapes.items():
             model.w[name] = flat[at : at + np.prod(shape)].reshape(shape)
             at += np.prod(shape)
-        logs = np.take_along_axis(model.log_softmax(model.forward(previous, state)[0]), following[..., None], -1)[..., 0]
-        return -logs[used].mean()
+        logs, *_ = model.predict(model.forward(previous, state)[0][used], following[used])
+        return -logs.mean()
 
     loss(weights)
     gradient, _ = model.gradient(previous, following, used, state)
@@ -268,10 +269,42 @@ def test_recurrent_gradients_match_finite_differences():
         assert gradient[i] == pytest.approx((loss(weights + step) - loss(weights - step)) / 2e-5, abs=1e-7)
 
 
+def test_lanes_beside_a_very_long_document_stay_small():
+    previous, _, used, owner = language_model.in_lanes([np.zeros(n, int) for n in [100_000] + [50] * 1000], 256, 9)
+    assert previous.size <= 2 * used.sum() + 100_000
+    assert np.bincount(owner[used]).tolist() == [100_000] + [50] * 1000
+
+
+def test_probabilities_of_all_next_words_add_up_to_one(spark):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{int(i)}" for i in rng.zipf(1.4, 50) if i < 500) for _ in range(200)]
+    counts = language_model.count_tokens(spark.createDataFrame([(t,) for t in texts], "text string")).cache()
+    vocabulary = language_model.Vocabulary(counts.orderBy(F.desc("n"), "token").limit(60).toPandas(), 4, 8, 5)
+    vocabulary.weigh_endings(counts)
+    rest = np.ones(5)
+    for token, n in rows_of(counts, "token", "n"):
+        if not 0 < vocabulary.numbers.get(token.encode(), 0) <= 32:
+            rest[vocabulary.by_ending(token.encode()) - 32] += n + 1
+    assert vocabulary.ending_mass == pytest.approx(rest)
+    model = language_model.Gru(4, 8, 5, 4, 0)
+    logs, *_ = model.predict(np.tile(rng.uniform(-1, 1, 4), (37, 1)), np.arange(37))
+    assert np.exp(logs).sum() == pytest.approx(1)
+
+
+def test_held_out_texts_are_likelier_than_by_word_counts(spark):
+    # Two invented languages with their own words; a text keeps to one of them.
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"{'ab'[i % 2]}{int(w)}" for w in rng.integers(0, 40, 60)) for i in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held = language_model.log_likelihoods(docs, F.col("id") % 7 != 2, word_classes=8, class_words=8).where("id % 7 = 2")
+    better, gain = held.agg(F.avg((F.col("score") > F.col("base_score")).cast("int")), F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()
+    assert better == 1 and gain > 0.2
+
+
 def test_likelihoods_count_all_training_tokens_and_learn_order(spark, odd_docs, no_docs):
     rows = [(i, "tick Tock " * (20 + i % 7)) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    result = language_model.log_likelihoods(docs, F.col("id") % 7 != 2, classes=4, warm_up_documents=200).toPandas()
+    result = language_model.log_likelihoods(docs, F.col("id") % 7 != 2, word_classes=2, class_words=2, warm_up_documents=200).toPandas()
     counts = Counter(t for i, text in rows if i % 7 != 2 for t in language_model.tokens_of(text))
     total = sum(counts.values())
     for r in result.itertuples():
