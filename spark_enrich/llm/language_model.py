@@ -151,10 +151,9 @@ class Gru:
         and by the output weights.
         """
         w, rows, classes = self.w, np.arange(len(states)), self.class_of[following]
-        scores = _log_softmax(states @ w["o"] + w["b"])
-        logs, back, grads = scores[rows, classes], None, {}
+        logs, error = _softmax(states @ w["o"] + w["b"], rows, classes, weight)
+        back, grads = None, {}
         if weight is not None:
-            error = _error(scores, classes, weight)
             back = error @ w["o"].T
             grads = {"o": states.T @ error, "b": error.sum(0), "w": np.zeros_like(w["w"]), "v": np.zeros_like(w["v"])}
         order = np.argsort(classes, kind="stable")
@@ -167,10 +166,9 @@ class Gru:
             if first == last:
                 continue
             own, word = by_class[first:last], words[first:last]
-            scores = _log_softmax(own @ w["w"][c] + w["v"][c])
-            in_class[first:last] = scores[rows[: last - first], word]
+            scores = own @ w["w"][c] + w["v"][c]
+            in_class[first:last], error = _softmax(scores, rows[: last - first], word, None if weight is None else weights[first:last])
             if weight is not None:
-                error = _error(scores, word, weights[first:last])
                 np.matmul(error, w["w"][c].T, out=from_words[first:last])
                 np.matmul(own.T, error, out=grads["w"][c])
                 grads["v"][c] = error.sum(0)
@@ -233,16 +231,16 @@ class Gru:
         return totals / np.log(10)
 
 
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
+def _softmax(scores: np.ndarray, rows: np.ndarray, target: np.ndarray, weight: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probability of each row's target and, with weights, the gradient of the loss by the scores, which are overwritten."""
     # States lie between -1 and 1, so scores are bounded by the weights and need no shift.
-    return scores - np.log(np.exp(scores) @ np.ones((scores.shape[1], 1), scores.dtype))
-
-
-def _error(log_probabilities: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Gradient of the weighted loss by the scores below a softmax."""
-    error = np.exp(log_probabilities)
-    error[np.arange(len(error)), target] -= 1
-    return error * weight[:, None]
+    wanted = scores[rows, target]
+    np.exp(scores, out=scores)
+    total = scores @ np.ones(scores.shape[1], scores.dtype)
+    if weight is not None:
+        scores *= (weight / total)[:, None]
+        scores[rows, target] -= weight
+    return wanted - np.log(total), None if weight is None else scores
 
 
 def in_lanes(documents: list[np.ndarray], lanes: int, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
