@@ -49,13 +49,13 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> int:
 class ItemIndex:
     """Benchmark items by their seeds."""
 
-    def __init__(self, items: dict[int, list[bytes]], seed_words: int, min_score: float):
+    def __init__(self, items: list[tuple[int, list[bytes]]], seed_words: int, min_score: float):
         self.seed_words, self.min_score = seed_words, min_score
-        self.words = items
-        self.counts = {item: Counter(words) for item, words in items.items()}
-        self.numbers = {item: {w: i for i, w in enumerate(counts)} for item, counts in self.counts.items()}
+        self.ids, self.words = zip(*items)
+        self.counts = [Counter(words) for words in self.words]
+        self.numbers = [{w: i for i, w in enumerate(counts)} for counts in self.counts]
         self.seeds: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
-        for item, words in items.items():
+        for item, words in enumerate(self.words):
             for at, run in enumerate(_runs(words, seed_words)):
                 self.seeds[run].append((item, at))
 
@@ -87,9 +87,10 @@ class ItemIndex:
                 continue
             score = alignment_score(np.array([numbers[w] for w in target]), np.array([numbers.get(w, -1) for w in passage]))
             score = score / (MATCH * len(target))
-            if score >= self.min_score and score > best.get(item, (0, 0))[0]:
-                best[item] = (score, start)
-        return [{"item_id": item, "score": score, "near_word": start} for item, (score, start) in sorted(best.items())]
+            if score >= self.min_score:
+                found = (score, -start)
+                best[self.ids[item]] = max(found, best.get(self.ids[item], found))
+        return [{"item_id": item, "score": score, "near_word": -start} for item, (score, start) in sorted(best.items())]
 
 
 def benchmark_matches(
@@ -106,24 +107,25 @@ def benchmark_matches(
     """A column for ``docs``: array of ``item_id, score, near_word`` for each item found in ``text_col``.
 
     ``score`` is the alignment's share of the best possible one; items below ``min_score``
-    are left out, as are copies without ``seed_words`` unchanged words in a row. Case and ASCII punctuation do not count. Items without an id, without a
-    text or with fewer than ``seed_words`` words are never found; a null or empty text
-    holds none. Repeated items with one id count once, the last one given.
+    are left out, as are copies without ``seed_words`` unchanged words in a row. Case and
+    ASCII punctuation do not count. Items without an id, without a text or with fewer than
+    ``seed_words`` words are never found; a null or empty text holds none. All texts that
+    share an id are searched, and the best match of any counts.
     """
     usable = benchmark.select(F.col(f"`{item_col}`").cast("long").alias("item"), F.col(f"`{item_text_col}`").alias("text")).dropna()
     blocks = max(1, -(-usable.count() // block_items))
     kind = "array<struct<item_id:long,score:double,near_word:int>>"
     columns = []
     for block in range(blocks):
-        rows = usable.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).toPandas()
-        items = {i: w for i, t in zip(rows["item"], rows["text"]) if len(w := plain_words(t)) >= seed_words}
+        rows = usable.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).toPandas().drop_duplicates()
+        items = [(i, w) for i, t in zip(rows["item"].tolist(), rows["text"]) if len(w := plain_words(t)) >= seed_words]
         if not items:
             continue
         columns.append(_matcher(items, seed_words, min_score, kind)(F.col(f"`{text_col}`")))
     return F.concat(*columns) if columns else F.array().cast(kind)
 
 
-def _matcher(items: dict[int, list[bytes]], seed_words: int, min_score: float, kind: str):
+def _matcher(items: list[tuple[int, list[bytes]]], seed_words: int, min_score: float, kind: str):
     @F.pandas_udf(kind)
     def match(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         index = ItemIndex(items, seed_words, min_score)

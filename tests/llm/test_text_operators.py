@@ -214,6 +214,14 @@ def test_items_with_words_replaced_all_over_are_found(spark):
     assert decontamination.drop_contaminated(docs, benchmark).count() == 0
 
 
+def test_all_texts_that_share_an_item_id_are_searched(spark):
+    first, second = (" ".join(f"{c}{i}" for i in range(12)) for c in "pq")
+    docs = spark.createDataFrame([(1, f"x y z {first}"), (2, second), (3, f"{second} a b {first}"), (4, "x y z")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, first), (5, second), (5, second)], "item_id long, text string")
+    found = docs.select("doc_id", F.explode(decontamination.benchmark_matches(docs, benchmark)).alias("m"))
+    assert sorted(rows_of(found, "doc_id", "m.item_id", "m.score", "m.near_word")) == [(1, 5, 1.0, 0), (2, 5, 1.0, 0), (3, 5, 1.0, 0)]
+
+
 def test_alignment_scores_match_the_textbook_recurrence():
     rng = np.random.default_rng(1)
     for _ in range(30):
