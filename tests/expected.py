@@ -9,9 +9,9 @@ from pathlib import Path
 
 import duckdb
 
-from spark_enrich.plans import companies, lookups, matching, organizations, portfolio
+from spark_enrich.plans import companies, lookups, matching, organizations, outages, portfolio
 
-JOB_MODULES = (companies, organizations, lookups, matching, portfolio)
+JOB_MODULES = (companies, organizations, lookups, matching, portfolio, outages)
 
 
 def job(name: str):
