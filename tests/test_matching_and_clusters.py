@@ -1,10 +1,12 @@
 import random
+from collections import Counter
 
 import pytest
 
 from pyspark.sql import functions as F
 
 import brute_force as bf
+from spark_enrich.functions.names import gram_keys
 from spark_enrich.operators import graph, matching, sketches
 from spark_enrich.plans import matching as matching_jobs
 from spark_enrich.plans import organizations as org_jobs
@@ -67,6 +69,21 @@ def test_similar_forms_against_all_pairs(spark, limit):
     assert got == want
 
 
+def test_similar_forms_of_all_lengths_meet_and_few_others_do(spark):
+    # Invented names with a shared ending, from short to very long, each with a variant.
+    rng = random.Random(5)
+    left = sorted({"".join(rng.choice("abcdefghijklmnopqrst") for _ in range(n % 60 + 3)) + " materials" for n in range(300)})
+    right = [name.replace(" materials", "s materials") for name in left]
+    lf, rf = (spark.createDataFrame([(x,) for x in forms], "form string") for forms in (left, right))
+    want = {(a, b) for a in left for b in right if len(bf.grams(a) & bf.grams(b)) >= 0.7 * len(bf.grams(a) | bf.grams(b))}
+    assert len(want) > 200
+    assert {(r.l_form, r.r_form) for r in matching.similar_forms(lf, rf, 0.7).collect()} == want
+    counts = Counter(gram for form in left + right for gram in bf.grams(form))
+    rank = {gram: n for n, gram in enumerate(sorted(counts, key=counts.get))}
+    keys = {form: set(gram_keys(form, 0.7, rank)[0]) for form in left + right}
+    assert sum(bool(keys[a] & keys[b]) for a in left for b in right) < 3 * len(want)
+
+
 def test_normalized_name_match_against_row_by_row(spark, root):
     got = {tuple(r) for r in matching_jobs.normalized_name_match(spark, root).collect()}
     orgs = [(o["uuid"], o["name"]) for o in bf.organizations(root) if o["name"] is not None]
