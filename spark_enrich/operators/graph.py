@@ -77,12 +77,13 @@ def connected_components(
     ``memberships`` has ``node_col, key_col``. Nodes without keys are their own component.
     """
     members = memberships.select(F.col(node_col).alias("n"), F.col(key_col).alias("k")).where(
-        F.col("n").isNotNull() & F.col("k").isNotNull()).distinct()
+        F.col("n").isNotNull() & F.col("k").isNotNull())
     members = store(members, "component-memberships")
-    smallest = store(members.groupBy("k").agg(F.min("n").alias("v"), F.count("*").alias("size")).where("size > 1"), "component-keys")
-    found = components(members.join(smallest, "k").select(F.col("n").alias("u"), "v"))
-    everyone = nodes.select(F.col(node_col).alias("node")).join(found, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"))
-    everyone = store(everyone, "component-labels")
-    sizes = store(everyone.groupBy("component").agg(F.count("*").alias("size")), "component-sizes")
-    return everyone.join(sizes, "component").select(F.col("node").alias(node_col), "component", "size")
+    # Repeated memberships make repeated links, which are few by then and dropped there.
+    smallest = members.groupBy("k").agg(F.min("n").alias("v"), F.max("n").alias("last")).where("v != last").select("k", "v")
+    found = components(members.join(store(smallest, "component-keys"), "k").select(F.col("n").alias("u"), "v"))
+    # Only linked nodes have a component to count; most nodes often have no link at all.
+    sizes = store(found.groupBy("component").agg(F.count("*").alias("size")), "component-sizes")
+    linked = found.join(sizes, "component").select(F.col("node").alias("n"), "component", "size")
+    return nodes.select(F.col(node_col).alias("node")).join(linked, F.col("node") == F.col("n"), "left").select(
+        F.col("node").alias(node_col), F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).cast("long").alias("size"))
