@@ -3,7 +3,8 @@
 The dataset holds the current record of each company and listing, enriched. A refresh
 takes a batch of new pages and responses, finds the companies they affect (listed on a
 newer page, or referring to a URL with a newer response), and enriches only those again.
-Organizations are stored once by their name, so a refresh reads only those it may match.
+A company's record is stored once, whatever the number of organizations of its name, and
+organizations once each; the lines, one for each match, are put together when they are read.
 """
 
 from __future__ import annotations
@@ -14,14 +15,16 @@ from pyspark.sql import functions as F
 from spark_enrich import schemas
 from spark_enrich.functions.json import serialize_json
 from spark_enrich.operators import lookups
-from spark_enrich.operators.joins import bounded_broadcast
+from spark_enrich.operators.joins import bounded_broadcast, left_join_ignore_case
 from spark_enrich.operators.keyed_tables import KeyedTables
 from spark_enrich.operators.storage import store
 from spark_enrich.plans.enrich import enrich_with_tables
 from spark_enrich.plans.inputs import tagged_companies
 
 COMPANY_KEY = ["company_id", "listing"]
-_LINES = "company_id string, listing string, line string, since long"
+# ``company`` and ``lookups`` are the JSON text before and after the organization.
+_RECORDS = "company_id string, listing string, title string, company string, lookups string, since long"
+_ORGANIZATIONS = ", ".join(f"{c} string" for c in schemas.ORGANIZATION_FIELDS)
 _RESPONSES = "kind string, url string, fetch_id long, fetched_at timestamp, body string"
 
 
@@ -70,28 +73,35 @@ def refresh_dataset(spark: SparkSession, path: str, *, pages: DataFrame, detail_
     affected, _ = bounded_broadcast(listed.unionByName(referring).distinct(), name="affected-companies")
     companies = store(companies.join(affected, COMPANY_KEY, "left_semi"), "companies-to-enrich")
 
-    lines = store(_enriched_lines(tables, companies), "enriched-lines")
-    stored = tables.read("lines", _LINES, tables.buckets_of(affected, *COMPANY_KEY))
-    before = stored.groupBy(*COMPANY_KEY, "line").agg(F.min("since").alias("since"))
-    dated = lines.join(before, [*COMPANY_KEY, "line"], "left").withColumn("since", F.coalesce("since", F.lit(tables.refresh)).cast("long"))
-    tables.write("lines", stored.join(affected, COMPANY_KEY, "left_anti").unionByName(dated), *COMPANY_KEY)
+    records = store(_enriched_companies(tables, companies), "enriched-companies")
+    stored = tables.read("records", _RECORDS, tables.buckets_of(affected, *COMPANY_KEY))
+    same = [*COMPANY_KEY, "company", "lookups"]
+    dated = records.join(stored.select(*same, "since"), same, "left").withColumn("since", F.coalesce("since", F.lit(tables.refresh)).cast("long"))
+    tables.write("records", stored.join(affected, COMPANY_KEY, "left_anti").unionByName(dated), *COMPANY_KEY)
     tables.commit()
 
 
-def _enriched_lines(tables: KeyedTables, companies: DataFrame) -> DataFrame:
-    """``company_id, listing, line`` for ``companies``, from the stored responses and organizations they need."""
+def _enriched_companies(tables: KeyedTables, companies: DataFrame) -> DataFrame:
+    """The records of ``companies`` without organizations, from the stored responses they need."""
     urls = store(_urls(companies).select("kind", "url").distinct(), "needed-urls")
     responses = tables.read("responses", _RESPONSES, tables.buckets_of(urls, "kind", "url")).join(urls, ["kind", "url"], "left_semi")
     details = lookups.detail_pages(responses.where("kind = 'detail'").select("url", "fetch_id", "body"))
     funds = lookups.fund_records(responses.where("kind = 'fund'").select("url", "fetch_id", "body"))
-    names = tables.buckets_of(companies.where("title is not null"), F.lower("title"))
-    organizations = tables.read("organizations", ", ".join(f"{c} string" for c in schemas.ORGANIZATION_FIELDS), names)
     typed = companies.withColumn("sdg", F.from_json("sdg", schemas.COMPANY["sdg"].dataType))
-    enriched = enrich_with_tables(typed, organizations, details, funds, keep=COMPANY_KEY)
-    return enriched.select(*COMPANY_KEY, serialize_json(F.col("record")).alias("line"))
+    enriched = enrich_with_tables(typed, None, details, funds, keep=[*COMPANY_KEY, "title"])
+    before = F.struct(*[F.col(f"record.{c}") for c in schemas.ENRICHED_COMPANY_FIELDS])
+    after = F.struct("record.organisationDetails", "record.fundData")
+    return enriched.select(*COMPANY_KEY, "title", serialize_json(before).alias("company"), serialize_json(after).alias("lookups"))
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """``company_id, listing, line, changed``: the enriched lines, and whether the last refresh brought them."""
     tables = KeyedTables(spark, path)
-    return tables.read("lines", _LINES).select(*COMPANY_KEY, "line", (F.col("since") == tables.refresh - 1).alias("changed"))
+    organizations = tables.read("organizations", _ORGANIZATIONS).select(
+        "name", serialize_json(F.struct(*schemas.ORGANIZATION_FIELDS)).alias("organization"))
+    matched = left_join_ignore_case(tables.read("records", _RECORDS), organizations, "title", "name", right_fields=["organization"])
+    line = F.concat(
+        F.expr("left(company, length(company) - 1)"), F.when(F.col("company") != "{}", ",").otherwise(""), F.lit('"organizationData":'),
+        F.coalesce("organization", F.lit("{}")),
+        F.when(F.col("lookups") != "{}", ",").otherwise(""), F.expr("substring(lookups, 2)"))
+    return matched.select(*COMPANY_KEY, line.alias("line"), (F.col("since") == tables.refresh - 1).alias("changed"))

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from spark_enrich import schemas
 from spark_enrich.plans import refresh
 from spark_enrich.plans.inputs import read_company_nodes, read_organizations
 from spark_enrich.session import fresh_dir
@@ -52,3 +53,20 @@ def test_only_affected_companies_are_enriched_again(spark, sf01, monkeypatch):
     refreshed(spark, sf01, ["{} <> " + str(url.fetch_id), "{} = " + str(url.fetch_id)])
     assert len(enriched[0]) > 50
     assert {f"https://portal.example/page-data{path}page-data.json" for _, path in enriched[1]} <= {url.url}
+
+
+def test_storage_does_not_grow_with_the_matches_of_a_company(spark, tmp_path):
+    # An invented company whose name 2000 organizations share.
+    body = json.dumps({"result": {"data": {"allSanityCompanyPage": {"nodes": [{"_id": "c", "title": "Shared Name", "topic": "t" * 500, "fund": []}]}}}})
+    pages = spark.createDataFrame([(1, "portfolio", body)], "page_id long, listing string, body string").withColumn("fetched_at", F.current_timestamp())
+    none = spark.createDataFrame([], "fetch_id long, url string, status int, fetched_at timestamp, body string")
+    fields = [F.lit(None).cast("string").alias(c) for c in schemas.ORGANIZATION_FIELDS if c not in ("uuid", "name")]
+    organizations = spark.range(2000).select(F.col("id").cast("string").alias("uuid"), F.lit("SHARED name").alias("name"), *fields)
+    path = str(tmp_path / "dataset")
+    refresh.start_dataset(spark, path, organizations)
+    refresh.refresh_dataset(spark, path, pages=pages, detail_responses=none, fund_responses=none)
+    found = [json.loads(r.line) for r in refresh.read_dataset(spark, path).collect()]
+    assert {line["organizationData"]["uuid"] for line in found} == {str(i) for i in range(2000)} and len(found) == 2000
+    assert all(line["topic"] == "t" * 500 for line in found)
+    tables = [t for t in (tmp_path / "dataset").iterdir() if t.name not in ("organizations", "commits")]
+    assert all(spark.read.schema("company_id string").option("recursiveFileLookup", True).parquet(str(t)).count() <= 1 for t in tables)
