@@ -1,6 +1,9 @@
 import pytest
 
 from spark_enrich.functions.names import normal_form
+from spark_enrich.operators.model import train_scorer
+from spark_enrich.operators.storage import store
+from spark_enrich.plans import resolution
 from spark_enrich.plans.resolution import resolve_companies, resolve_company_organizations
 
 from brute_force import as_text, dig, loads_object, rows
@@ -46,3 +49,30 @@ def test_country_decides_between_shared_names_and_no_reviews_are_needed(spark):
     reviews = spark.createDataFrame([], "company_title string, org_name string, is_match boolean")
     got = {(r.company_id, r.title): r.org_uuid for r in resolve_companies(companies, organizations, reviews).collect()}
     assert got == {("1", "Nordlys"): "b", ("2", "Nordlys Energi AS"): "c", ("3", None): None, (None, "Unrelated"): None}
+
+
+# Invented names that begin alike or not, and verdicts on other invented names.
+NAMES = [f"{start} {middle} {end}" for start in ("Nordlys", "Nordly", "Fjord") for middle in ("Energi", "Energy", "Marine") for end in ("AS", "Group", "Tech", "Nord")]
+REVIEWS = [("Havblik Foods", "Havblik Food", True), ("Solvik", "Solvik AB", True), ("Havblik Foods", "Solvik Foods", False), ("Solvik", "Bolvik", False)]
+
+
+def test_only_the_likeliest_of_many_similar_names_are_stored(spark, monkeypatch):
+    stored = {}
+
+    def counted(df, name):
+        stored[name] = store(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(resolution, "store", counted)
+    titles = ["Nordlys Energi", "Fjord Marin", "Nordlys Marine Technology"]
+    companies = spark.createDataFrame([(t, t, "NOR") for t in titles], "company_id string, title string, country_code string")
+    organizations = spark.createDataFrame([(str(n), name, "NOR") for n, name in enumerate(NAMES)], "uuid string, name string, country_code string")
+    reviews = spark.createDataFrame(REVIEWS, "company_title string, org_name string, is_match boolean")
+    found = {r.title: (r.org_name or "").lower() for r in resolve_companies(companies, organizations, reviews).collect()}
+    assert stored["scored-names"].count() <= len(titles)
+
+    pairs = [(t, name.lower()) for t in titles for name in NAMES if len(grams(t) & grams(name)) >= 0.5 * len(grams(t) | grams(name))]
+    best = {}
+    for r in train_scorer(reviews)(spark.createDataFrame(pairs, "company_title string, org_name string")).where("score >= 0.5").collect():
+        best[r.company_title] = max(best.get(r.company_title, (0.0, "")), (round(r.score, 12), r.org_name))
+    assert best and found == {t: best.get(t, (0.0, ""))[1] for t in titles}
