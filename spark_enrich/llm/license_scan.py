@@ -3,10 +3,10 @@
 Paragraphs (lines of text) are read in overlapping windows, so a notice is found whatever
 else its line holds. A logistic regression over hashed words and word pairs, of which only
 those that notices use count, assigns a window to a licence family or to none. It is trained
-on the notices below, cut into stretches as documents quote them, and on paragraphs of the
-documents themselves as examples of other text. A prediction counts only if it is surer than
-nearly all other text gets, and if the window holds nearly all of a stretch of a notice of
-the predicted family.
+on the notices below, cut into stretches as documents quote them, and on the other text that
+it has to tell from them: all windows of the documents that hold a word of the notices' own
+but no notice. A prediction counts only if it is surer than nearly all such text gets, and if
+the window holds nearly all of a stretch of a notice of the predicted family.
 
 Training and scanning use Spark's own DataFrame functions and machine-learning library,
 without Python on the executors.
@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_enrich.llm.columns import has_word, let
+from spark_enrich.llm.columns import let
 from spark_enrich.operators.storage import store
 
 _AS_IS = (
@@ -117,6 +117,9 @@ KEYWORDS = "licen[cs]|permission|redistribut|unencumbered|copyright|GNU|creative
 # Text that holds so much of a notice's stretch is no example of other text.
 RESEMBLES = 0.5
 OTHER = 0.0
+# The weight of a stretch of a notice in training. All other text together weighs no more than all stretches.
+NOTICE_WEIGHT = 20.0
+EXAMPLES_PER_TASK = 50_000
 
 
 def _tokens(paragraph: Column) -> Column:
@@ -140,17 +143,17 @@ def _cut(tokens: Column, size: int, step: int) -> Column:
         lambda k: F.slice(t, F.greatest(F.least(k * step, F.size(t) - size), F.lit(0)) + 1, size)))
 
 
-def _share_of_notice(pairs: Column, label: Column, stretches: list[list[list[str]]]) -> Column:
-    """The largest share of a stretch's word pairs, over the stretches of family ``label``, that ``pairs`` hold."""
+def _share_of_notice(terms: Column, label: Column, stretches: list[list[list[str]]]) -> Column:
+    """The largest share of a stretch's word pairs, over the stretches of family ``label``, that ``terms`` hold."""
     return F.array_max(F.transform(F.get(F.lit(stretches), label.cast("int") - 1),
-                                   lambda s: F.size(F.array_intersect(s, pairs)) / F.size(s)))
+                                   lambda s: F.size(F.array_intersect(s, terms)) / F.size(s)))
 
 
-def _gate(stretches: list[list[str]], common: dict[str, int]) -> str:
-    """A pattern that every stretch of a notice holds: the keywords, and for stretches without any their rarest word."""
+def _gate(stretches: list[list[str]]) -> str:
+    """A pattern that every stretch of a notice holds: the keywords, and for stretches without any their longest word."""
     plain = [tokens for tokens in stretches if not re.search(KEYWORDS, " ".join(tokens), re.IGNORECASE)]
-    words = {min(tokens, key=lambda word: (common.get(word, 0), -len(word), word)) for tokens in plain}
-    return "(?i)" + "|".join([KEYWORDS, *(f"\\b{word}\\b" for word in sorted(words))])
+    words = {min(tokens, key=lambda word: (-len(word), word)) for tokens in plain}
+    return f"(?i){KEYWORDS}|\\b(?:{'|'.join(sorted(words))})\\b"
 
 
 def _notice_rows(spark: SparkSession) -> DataFrame:
@@ -171,17 +174,15 @@ def find_licenses(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    other_examples: int = 3000,
     width: int = 1 << 12,
     false_alarms: float = 0.001,
     min_contained: float = 0.75,
 ) -> DataFrame:
     """``id, families, notices`` for every row: the distinct families found, and ``line, family, confidence`` of each notice.
 
-    ``other_examples`` bounds the paragraphs of ``docs``, spread evenly by a hash, that show
-    the classifier other text; every paragraph is scanned. The threshold leaves at most a
-    share ``false_alarms`` of such text surer of a family, unless known notices would be
-    lost by it. ``min_contained`` is the share of a notice's stretch
+    Every paragraph is scanned. The threshold leaves at most a share ``false_alarms`` of the
+    different windows that hold a word of the notices' own, but no notice, surer of a family,
+    unless known notices would be lost by it. ``min_contained`` is the share of a notice's stretch
     that must stand in the text. Null and empty texts hold no notice; repeated
     rows are scanned each.
     """
@@ -196,43 +197,43 @@ def find_licenses(
         return F.array_intersect(_terms(tokens), used).alias("terms")
 
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.split(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), "\n").alias("lines"))
-    paragraphs = rows.select("id", F.posexplode("lines").alias("line", "text")).where(has_word(F.col("text")))
-    sample = paragraphs.orderBy(F.xxhash64("id", "line", "text")).limit(other_examples).repartition(
-        spark.sparkContext.defaultParallelism).select(F.xxhash64("text").alias("paragraph"), F.explode(_cut(_tokens(F.col("text")), WINDOW, STRETCH)).alias("tokens"))
-    resembles = F.greatest(*[_share_of_notice(_pairs(F.col("tokens")), F.lit(i), stretches) for i in range(1, len(NOTICES) + 1)])
-    # Half of the paragraphs teach the model what other text is, the other half set its threshold.
-    other = store(sample.where(resembles < RESEMBLES).select(
-        F.lit(OTHER).alias("label"), "tokens", (F.col("paragraph") % 2 == 0).alias("learnt")), "other-paragraphs")
-    common = {r["word"]: r["count"] for r in other.select(F.explode("tokens").alias("word")).groupBy("word").count().collect()}
-    gate = F.lit(_gate([r["tokens"] for r in notices.select("tokens").collect()], common))
+    gate = F.lit(_gate([r["tokens"] for r in notices.select("tokens").collect()]))
+    numbered = F.transform("lines", lambda line, i: F.struct(i.alias("line"), line.alias("text")))
+    named = F.filter(numbered, lambda line: F.rlike(line["text"], gate))
+    windows = rows.select("id", F.explode(named).alias("c")).select(
+        "id", "c.line", F.explode(_cut(_tokens(F.col("c.text")), WINDOW, STRETCH)).alias("tokens"))
+    candidates = store(windows.where(F.rlike(F.array_join("tokens", " "), gate)).select("id", "line", terms(F.col("tokens"))), "licence-candidates")
+
+    resembles = F.greatest(*[_share_of_notice(F.col("terms"), F.lit(i), stretches) for i in range(1, len(NOTICES) + 1)])
+    # Half of the other text teaches the model, the other half sets its threshold. Copies count once.
+    other = store(candidates.select("terms").distinct().where(resembles < RESEMBLES).select(
+        "terms", (F.xxhash64("terms") % 2 == 0).alias("learnt")), "other-text")
+    learnt = other.where("learnt")
+    n_learnt = learnt.count()
+    weight = min(1.0, NOTICE_WEIGHT * notices.count() / max(n_learnt, 1))
 
     hashed = _hashed(width)
-    examples = notices.withColumn("weight", F.lit(20.0)).unionByName(
-        other.where("learnt").select("label", "tokens", F.lit(1.0).alias("weight")))
-    examples = hashed.transform(examples.select("label", "weight", terms(F.col("tokens")))).coalesce(1)
+    examples = notices.select("label", F.lit(NOTICE_WEIGHT).alias("weight"), terms(F.col("tokens"))).unionByName(
+        learnt.select(F.lit(OTHER).alias("label"), F.lit(weight).alias("weight"), "terms"))
     model: LogisticRegressionModel = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=1e-3, maxIter=20, standardization=False).fit(examples)
+        family="multinomial", weightCol="weight", regParam=1e-3, maxIter=20, standardization=False).fit(
+            hashed.transform(examples).coalesce(1 + n_learnt // EXAMPLES_PER_TASK))
 
     def judged(windows: DataFrame) -> DataFrame:
         """Adds the likeliest family's number and its probability, the share of no family left aside."""
         scored = model.transform(hashed.transform(windows)).withColumn("p", F.slice(vector_to_array("probability"), 2, len(NOTICES)))
         return scored.withColumn("confidence", F.array_max("p")).withColumn("label", F.array_position("p", F.col("confidence")))
 
-    surest = judged(other.where("not learnt").select(terms(F.col("tokens")))).agg(
-        F.percentile("confidence", F.lit(1 - false_alarms)).alias("p")).first()["p"]
+    # Rounded up to four digits, so few different values are counted however much text there is.
+    surest = judged(other.where("not learnt").select("terms")).agg(
+        F.percentile(F.ceil(F.col("confidence") * 10_000) / 10_000, F.lit(1 - false_alarms)).alias("p")).first()["p"]
     # Text that quotes unknown licences can be sure of a family, too; it must not hide the known notices.
     least_sure = judged(notices.select(F.col("label").alias("family"), terms(F.col("tokens")))).where("label = family").agg(F.min("confidence")).first()[0]
     threshold = min(max(surest or 0.0, 0.5), least_sure or 0.5)
 
-    numbered = F.transform("lines", lambda line, i: F.struct(i.alias("line"), line.alias("text")))
-    named = F.filter(numbered, lambda line: F.rlike(line["text"], gate))
-    windows = rows.select("id", F.explode(named).alias("c")).select(
-        "id", "c.line", F.explode(_cut(_tokens(F.col("c.text")), WINDOW, STRETCH)).alias("tokens"))
-    candidates = windows.where(F.rlike(F.array_join("tokens", " "), gate)).select(
-        "id", "line", _pairs(F.col("tokens")).alias("pairs"), terms(F.col("tokens")))
     names = F.array(*map(F.lit, NOTICES))
     found = judged(candidates).where(
-        (F.col("confidence") >= threshold) & (_share_of_notice(F.col("pairs"), F.col("label"), stretches) >= min_contained)
+        (F.col("confidence") >= threshold) & (_share_of_notice(F.col("terms"), F.col("label"), stretches) >= min_contained)
     ).groupBy("id", "line", "label").agg(F.max("confidence").alias("confidence"))
     notices_found = F.sort_array(F.collect_list(F.struct(
         "line", F.get(names, F.col("label").cast("int") - 1).alias("family"), "confidence")))

@@ -357,6 +357,20 @@ def test_notices_are_found_among_other_text_on_their_line(spark, odd_docs):
     assert {-i: found[-i] for i in texts} == {-i: families for i, (_, families) in texts.items()}
 
 
+def test_licences_are_learnt_from_all_text_that_could_hold_them_and_from_no_other(spark):
+    # Invented texts; the last ones hold no word of a notice.
+    texts = ["Licensed under the Apache License, Version 2.0.", *(f"The licence of inn {n} was lost in the flood, with permission {n % 7}." for n in range(40))]
+    plain = [f"The miller of village {n} sold flour and bread, and the river {n % 11} was high." for n in range(4000)]
+
+    def notices(lines):
+        docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+        return {r.id: [(n.family, round(n.confidence, 9)) for n in r.notices] for r in license_scan.find_licenses(docs).collect() if r.notices}
+
+    found = notices(texts)
+    assert {i: [family for family, _ in named] for i, named in found.items()} == {0: ["apache"]}
+    assert notices(texts + plain) == found
+
+
 def test_no_documents_hold_no_licences(no_docs):
     assert license_scan.find_licenses(no_docs).count() == 0
 
