@@ -23,6 +23,8 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,9 @@ END = " "
 # Logit of outputs that stand for no word.
 NEVER = -30.0
 
+# So many texts are split into tokens at a time, which bounds the memory for them.
+TEXTS_AT_ONCE = 1000
+
 # The model's weights travel from the tasks in this many parts.
 WEIGHT_PARTS = 64
 
@@ -43,21 +48,40 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END.encode()]
 
 
+def split_tokens(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The tokens of :func:`tokens_of` for many texts: all in a row, and where each text begins; the last bound is their number."""
+    empty, space, end = (pa.scalar(t, pa.large_string()) for t in ("", " ", END))
+    # Cast before slicing: Arrow lower-cases a slice that was cast wrongly.
+    texts = texts.cast(pa.large_string())
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        some = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts[at : at + TEXTS_AT_ONCE], empty)))
+        # White space at the end leaves an empty word after it, which makes room for the end token.
+        words = pc.ascii_split_whitespace(pc.if_else(pc.equal(some, empty), some, pc.binary_join_element_wise(some, space, empty)))
+        tokens, bounds = words.flatten(), words.offsets.to_numpy() - words.offsets[0].as_py()
+        yield pc.if_else(pc.equal(tokens, empty), end, tokens), bounds
+
+
 def count_tokens(docs: DataFrame, *, flush_at: int = 500_000) -> DataFrame:
     """``token, n`` over column ``text`` of all rows; each task adds up before the shuffle."""
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
+    def added(parts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by("token", use_threads=False).aggregate([("n", "sum")])
+        return pa.table({"token": sums["token"], "n": sums["n_sum"]})
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = []
         for batch in batches:
-            for text in batch["text"]:
-                counts.update(tokens_of(text))
-                if len(counts) > flush_at:
-                    yield pd.DataFrame({"token": [t.decode() for t in counts], "n": list(counts.values())})
-                    counts = Counter()
+            for tokens, _ in split_tokens(batch["text"]):
+                found = tokens.value_counts()
+                counts.append(pa.table({"token": found.field("values").cast(pa.string()), "n": found.field("counts")}))
+                if sum(map(len, counts)) > flush_at:
+                    counts = [added(counts)]
+                    if len(counts[0]) > flush_at // 2:
+                        yield from counts.pop().to_batches()
         if counts:
-            yield pd.DataFrame({"token": [t.decode() for t in counts], "n": list(counts.values())})
+            yield from added(counts).to_batches()
 
-    return docs.select("text").mapInPandas(partial, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(partial, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 class Vocabulary:
@@ -72,6 +96,7 @@ class Vocabulary:
         tokens, n = [t.encode() for t in frequent["token"]], frequent["n"].to_numpy(float)
         self.words, self.endings = word_classes * class_words, endings
         self.numbers = {t: i for i, t in enumerate(tokens, 1)}
+        self.known = pa.array(frequent["token"], pa.large_string())
         self.log_count = np.concatenate([[0.0], np.log10(n + 1)])
         symbols = [i if i < self.words else self.by_ending(t) for i, t in enumerate(tokens)]
         self.symbols = np.array([0, *symbols], np.int32)
@@ -92,14 +117,18 @@ class Vocabulary:
             if number <= self.words:
                 self.ending_mass[crc32(token[-2:]) % self.endings] -= self.word_counts.flat[number - 1] + 1
 
-    def encode(self, text: str | None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """Tokens, their numbers (0 for rare ones) and their symbols."""
-        tokens, number = tokens_of(text), self.numbers.get
-        numbers = np.array([number(t, 0) for t in tokens])
-        symbols = self.symbols[numbers]
-        for i in np.flatnonzero(numbers == 0).tolist():
-            symbols[i] = self.by_ending(tokens[i])
-        return tokens, numbers, symbols
+    def encode(self, texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
+        """For some texts at a time: bounds of each text, the tokens' numbers (0 for rare ones) and symbols, and places and text of the rare ones."""
+        for tokens, bounds in split_tokens(pa.array(texts, pa.large_string(), from_pandas=True)):
+            numbers = pc.fill_null(pc.index_in(tokens, self.known), -1).to_numpy() + 1
+            symbols, places = self.symbols[numbers], np.flatnonzero(numbers == 0)
+            rare = tokens.take(pa.array(places))
+            last = pc.binary_slice(rare.cast(pa.large_binary()), -2).dictionary_encode()
+            symbols[places] = np.array([self.by_ending(t) for t in last.dictionary.to_pylist()], np.int32)[last.indices.to_numpy()]
+            yield bounds, numbers, symbols, places, rare
+
+    def symbols_of(self, texts: pd.Series) -> list[np.ndarray]:
+        return [s for bounds, _, symbols, *_ in self.encode(texts) for s in np.split(symbols, bounds[1:-1])]
 
 
 class Gru:
@@ -110,7 +139,8 @@ class Gru:
         self.word_classes, self.class_words, self.hidden = word_classes, class_words, hidden
         words, classes = word_classes * class_words, word_classes + endings
         self.start = words + endings
-        self.class_of = np.concatenate([np.arange(words) // class_words, np.arange(word_classes, classes)])
+        # Small integers sort fastest.
+        self.class_of = np.concatenate([np.arange(words) // class_words, np.arange(word_classes, classes)]).astype(np.min_scalar_type(classes))
         self.shapes = {"e": (self.start + 1, hidden), "x": (hidden, 3 * hidden), "u": (hidden, 2 * hidden), "c": (hidden, hidden),
                        "o": (hidden, classes), "b": (1, classes), "w": (word_classes, hidden, class_words), "v": (word_classes, 1, class_words)}
         scale = {"e": 0.5, "b": 0, "v": 0, "w": 0.02, "o": 0.02}
@@ -129,20 +159,34 @@ class Gru:
         self.w["b"][0] = np.log(np.maximum(mass / mass.sum(), np.exp(NEVER)))
         self.w["v"][:, 0] = np.log(np.maximum(word_counts / np.maximum(word_counts.sum(1, keepdims=True), 1), np.exp(NEVER)))
 
-    def forward(self, previous: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each step, for ``previous`` symbols (steps x lanes); the symbol ``start`` begins a document."""
-        w, size, states, trace = self.w, self.hidden, [], []
-        inputs, fresh = w["e"][previous] @ w["x"], (previous != self.start).astype(state.dtype)[..., None]
-        for x, carried in zip(inputs, fresh):
-            before = state * carried
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (x[:, : 2 * size] + before @ w["u"]))
-            update, reset = gates[:, :size], gates[:, size:]
-            pushed = before * reset
-            new = np.tanh(x[:, 2 * size :] + pushed @ w["c"])
-            state = new + update * (before - new)
-            trace.append((before, update, reset, pushed, new))
-            states.append(state)
-        return np.stack(states), trace
+    def forward(self, previous: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """States after each step, for ``previous`` symbols (steps x lanes); the symbol ``start`` begins a document.
+
+        Inside, lanes are the last axis, so that every operation runs over long rows.
+        """
+        w, size, state, shape = self.w, self.hidden, state.T, (len(previous), self.hidden, previous.shape[1])
+        # A sigmoid is a hyperbolic tangent of half its input.
+        half = np.repeat([0.5, 1], [2 * size, size]).astype(state.dtype)
+        by_symbol, u_half, c = (w["x"] * half).T @ w["e"].T, 0.5 * w["u"].T, w["c"].T
+        fresh = (previous != self.start).astype(state.dtype)
+        before, pushed, new, states = (np.empty(shape, state.dtype) for _ in range(4))
+        gates = np.empty((shape[0], 2 * size, shape[2]), state.dtype)
+        for t, symbols in enumerate(previous):
+            inputs, gate = by_symbol.take(symbols, axis=1), gates[t]
+            np.multiply(state, fresh[t], out=before[t])
+            np.matmul(u_half, before[t], out=gate)
+            gate += inputs[: 2 * size]
+            np.tanh(gate, out=gate)
+            gate *= 0.5
+            gate += 0.5
+            np.multiply(before[t], gate[size:], out=pushed[t])
+            np.matmul(c, pushed[t], out=new[t])
+            new[t] += inputs[2 * size :]
+            np.tanh(new[t], out=new[t])
+            state = np.subtract(before[t], new[t], out=states[t])
+            state *= gate[:size]
+            state += new[t]
+        return states.transpose(0, 2, 1), (before, gates[:, :size], gates[:, size:], pushed, new, fresh)
 
     def predict(self, states: np.ndarray, following: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None, dict]:
         """Log-probability of every following symbol, one row per state.
@@ -150,59 +194,68 @@ class Gru:
         With a ``weight`` for each row, also the gradient of the weighted loss by the states
         and by the output weights.
         """
-        w, rows, classes = self.w, np.arange(len(states)), self.class_of[following]
-        logs, error = _softmax(states @ w["o"] + w["b"], rows, classes, weight)
-        back, grads = None, {}
-        if weight is not None:
-            back = error @ w["o"].T
-            grads = {"o": states.T @ error, "b": error.sum(0), "w": np.zeros_like(w["w"]), "v": np.zeros_like(w["v"])}
+        w, size, classes = self.w, self.hidden, self.class_of[following]
+        # A constant input beside the state takes the biases into the products.
+        inputs = np.ones((len(states), size + 1), states.dtype)
+        inputs[:, :size] = states
+        logs, error = _softmax(inputs @ np.concatenate([w["o"], w["b"]]), classes, weight)
         order = np.argsort(classes, kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(self.word_classes + 1)).tolist()
         order = order[: bounds[-1]]
-        by_class, words = states[order], following[order] % self.class_words
-        in_class, from_words = np.empty(len(order), states.dtype), np.empty_like(by_class)
-        weights = None if weight is None else weight[order]
-        for c, (first, last) in enumerate(zip(bounds, bounds[1:])):
-            if first == last:
-                continue
-            own, word = by_class[first:last], words[first:last]
-            scores = own @ w["w"][c] + w["v"][c]
-            in_class[first:last], error = _softmax(scores, rows[: last - first], word, None if weight is None else weights[first:last])
-            if weight is not None:
-                np.matmul(error, w["w"][c].T, out=from_words[first:last])
-                np.matmul(own.T, error, out=grads["w"][c])
-                grads["v"][c] = error.sum(0)
+        parts = [(c, slice(*ends)) for c, ends in enumerate(zip(bounds, bounds[1:])) if ends[0] < ends[1]]
+        by_class, within = inputs[order], np.concatenate([w["w"], w["v"]], axis=1)
+        scores = np.empty((len(order), self.class_words), states.dtype)
+        for c, part in parts:
+            np.matmul(by_class[part], within[c], out=scores[part])
+        in_class, word_error = _softmax(scores, following[order] % self.class_words, None if weight is None else weight[order])
         logs[order] += in_class
-        if weight is not None:
-            back[order] += from_words
-        return logs, back, grads
+        if weight is None:
+            return logs, None, {}
+        back, from_words = error @ w["o"].T, np.empty((len(order), size), states.dtype)
+        by_output, by_word = inputs.T @ error, np.zeros_like(within)
+        for c, part in parts:
+            np.matmul(word_error[part], w["w"][c].T, out=from_words[part])
+            np.matmul(by_class[part].T, word_error[part], out=by_word[c])
+        back[order] += from_words
+        return logs, back, {"o": by_output[:size], "b": by_output[size:], "w": by_word[:, :size], "v": by_word[:, size:]}
 
     def gradient(self, previous, following, used, state) -> tuple[np.ndarray, np.ndarray]:
         """Gradient of the mean loss over a window, and the state after it."""
         w, size = self.w, self.hidden
-        states, trace = self.forward(previous, state)
+        states, (before, update, reset, pushed, new, fresh) = self.forward(previous, state)
         weight = (used / max(1, used.sum())).astype(states.dtype).ravel()
         _, from_output, grads = self.predict(states.reshape(-1, size), following.ravel(), weight)
-        from_output = from_output.reshape(states.shape)
-        before, update, reset, pushed, new = map(np.stack, zip(*trace))
-        to_new, to_update, to_reset = (1 - update) * (1 - new * new), (before - new) * update * (1 - update), before * reset * (1 - reset)
-        carried = (previous != self.start).astype(states.dtype)[..., None]
-        inputs = np.empty((*previous.shape, 3 * size), states.dtype)
-        back, u_back, c_back = np.zeros_like(state), np.ascontiguousarray(w["u"].T), np.ascontiguousarray(w["c"].T)
+        from_output = np.ascontiguousarray(from_output.reshape(states.shape).transpose(0, 2, 1))
+        inputs, back = np.empty((len(previous), 3 * size, previous.shape[1]), states.dtype), np.zeros_like(before[0])
         for t in range(len(previous) - 1, -1, -1):
-            d, into = from_output[t] + back, inputs[t]
-            d_new = d * to_new[t]
-            d_pushed = d_new @ c_back
-            into[:, :size], into[:, size : 2 * size], into[:, 2 * size :] = d * to_update[t], d_pushed * to_reset[t], d_new
-            back = (d * update[t] + d_pushed * reset[t] + into[:, : 2 * size] @ u_back) * carried[t]
-        flat_inputs = inputs.reshape(-1, 3 * size)
-        grads["u"] = before.reshape(-1, size).T @ flat_inputs[:, : 2 * size]
-        grads["c"] = pushed.reshape(-1, size).T @ flat_inputs[:, 2 * size :]
-        grads["x"] = w["e"][previous.ravel()].T @ flat_inputs
-        order = np.argsort(previous, axis=None, kind="stable")
-        symbols, first = np.unique(previous.ravel()[order], return_index=True)
+            back += from_output[t]
+            to_update, to_reset, to_new = inputs[t, :size], inputs[t, size : 2 * size], inputs[t, 2 * size :]
+            kept = back * update[t]
+            np.subtract(before[t], new[t], out=to_update)
+            to_update *= kept
+            to_update *= 1 - update[t]
+            np.multiply(new[t], new[t], out=to_new)
+            np.subtract(1, to_new, out=to_new)
+            to_new *= back - kept
+            carried = w["c"] @ to_new
+            carried *= reset[t]
+            np.subtract(1, reset[t], out=to_reset)
+            to_reset *= before[t]
+            to_reset *= carried
+            back = w["u"] @ inputs[t, : 2 * size]
+            back += kept
+            back += carried
+            back *= fresh[t]
+        by_lane, symbols = inputs.transpose(0, 2, 1), previous.ravel()
+        grads["u"] = (before @ by_lane[..., : 2 * size]).sum(0)
+        grads["c"] = (pushed @ by_lane[..., 2 * size :]).sum(0)
+        inputs = by_lane.reshape(-1, 3 * size)
+        grads["x"] = w["e"][symbols].T @ inputs
+        order = np.argsort(symbols.astype(np.min_scalar_type(self.start)), kind="stable")
+        ordered = symbols[order]
+        first = np.flatnonzero(np.diff(ordered, prepend=-1))
         grads["e"] = np.zeros_like(w["e"])
-        grads["e"][symbols] = np.add.reduceat((flat_inputs @ w["x"].T)[order], first)
+        grads["e"][ordered[first]] = np.add.reduceat((inputs @ w["x"].T)[order], first)
         return np.concatenate([grads[k].ravel() for k in self.shapes]), states[-1]
 
     def train(self, documents: list[np.ndarray], lanes: int, window: int, rate: float, moments: list | None = None) -> list:
@@ -214,8 +267,12 @@ class Gru:
             part = slice(t, t + window)
             g, state = self.gradient(previous[part], following[part], used[part], state)
             steps += 1
-            m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
-            self.flat -= rate * (m / (1 - 0.9**steps)) / (np.sqrt(v / (1 - 0.99**steps)) + 1e-6)
+            m += 0.1 * (g - m)
+            g *= g
+            v += 0.01 * (g - v)
+            size = np.sqrt(v / (1 - 0.99**steps))
+            size += 1e-6
+            self.flat -= rate / (1 - 0.9**steps) * m / size
         return [m, v, steps]
 
     def log10_likelihoods(self, documents: list[np.ndarray], lanes: int, window: int) -> np.ndarray:
@@ -231,15 +288,17 @@ class Gru:
         return totals / np.log(10)
 
 
-def _softmax(scores: np.ndarray, rows: np.ndarray, target: np.ndarray, weight: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
+def _softmax(scores: np.ndarray, target: np.ndarray, weight: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of each row's target and, with weights, the gradient of the loss by the scores, which are overwritten."""
     # States lie between -1 and 1, so scores are bounded by the weights and need no shift.
-    wanted = scores[rows, target]
+    places = np.arange(len(scores)) * scores.shape[1] + target
+    flat = scores.reshape(-1)
+    wanted = flat[places]
     np.exp(scores, out=scores)
     total = scores @ np.ones(scores.shape[1], scores.dtype)
     if weight is not None:
         scores *= (weight / total)[:, None]
-        scores[rows, target] -= weight
+        flat[places] -= weight
     return wanted - np.log(total), None if weight is None else scores
 
 
@@ -312,7 +371,7 @@ def log_likelihoods(
     short = training.where(F.coalesce(F.length("text"), F.lit(0)) <= warm_up_characters)
     first = short.select("text").orderBy(F.xxhash64("text"), "text").limit(warm_up_documents).toPandas()
     if total:
-        documents, moments = [vocabulary.encode(text)[2] for text in first["text"]], None
+        documents, moments = vocabulary.symbols_of(first["text"]), None
         for _ in range(3 if documents else 0):
             moments = model.train(documents, 64, window, rate, moments)
 
@@ -322,7 +381,7 @@ def log_likelihoods(
             weight = 0
             for batch in batches:
                 if len(batch):
-                    moments = own.train([shared.value.encode(text)[2] for text in batch["text"]], lanes, window, rate / 5, moments)
+                    moments = own.train(shared.value.symbols_of(batch["text"]), lanes, window, rate / 5, moments)
                     weight += len(batch)
             if weight:
                 parts = np.array_split(np.append(own.flat.astype(float) * weight, weight), WEIGHT_PARTS)
@@ -338,20 +397,25 @@ def log_likelihoods(
         own.set(trained)
         log_mass = np.concatenate([np.zeros(known.words), np.log10(known.ending_mass)])
         for batch in batches:
-            numbers, symbols, rare, in_class = [], [], [], []
-            for text in batch["text"]:
-                tokens, n, s = known.encode(text)
-                numbers.append(n)
-                symbols.append(s)
-                rare.append(Counter(tokens[i] for i in np.flatnonzero(n == 0).tolist()))
-                in_class.append(known.log_count[n[s >= known.words]].sum() - log_mass[s].sum())
+            if not len(batch):
+                continue
+            documents, rare, sums = [], [], []
+            for bounds, numbers, symbols, places, words in known.encode(batch["text"]):
+                words = words.to_numpy(zero_copy_only=False).tolist()
+                log_counts = known.log_count[numbers]
+                in_class = np.where(symbols >= known.words, log_counts - log_mass[symbols], 0)
+                sums.append(np.add.reduceat([np.ones(len(numbers)), numbers > 0, log_counts, in_class], bounds[:-1], axis=1))
+                documents += np.split(symbols, bounds[1:-1])
+                ends = np.searchsorted(places, bounds).tolist()
+                rare += [Counter(words[first:last]) for first, last in zip(ends, ends[1:])]
+            n_tokens, n_frequent, log_counts, in_class = np.concatenate(sums, axis=1)
             yield pd.DataFrame({
                 "id": batch["id"],
-                "n_tokens": [len(n) for n in numbers],
-                "n_frequent": [int(np.count_nonzero(n)) for n in numbers],
-                "log_counts": [known.log_count[n].sum() for n in numbers],
-                "log_model": own.log10_likelihoods(symbols, lanes, window) + in_class if len(batch) else [],
-                "rare": [[t.decode() for t in r] for r in rare],
+                "n_tokens": n_tokens.astype(int),
+                "n_frequent": n_frequent.astype(int),
+                "log_counts": log_counts,
+                "log_model": own.log10_likelihoods(documents, lanes, window) + in_class,
+                "rare": [list(r) for r in rare],
                 "times": [list(r.values()) for r in rare],
             })
 

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -283,6 +284,21 @@ def test_lanes_beside_a_very_long_document_stay_small():
     assert np.bincount(owner[used]).tolist() == [100_000] + [50] * 1000
 
 
+def test_tokens_of_many_texts_are_those_of_each(spark):
+    odd = ["", None, "  ", " A b\n\tC ", "É ß İ x\x0b\x0cy", "\x1c a \x85b", "one"]
+    texts = [text for i in range(400) for text in [*odd, f"ä{i} Word{i % 7} " * (i % 5)]]
+    wanted = [language_model.tokens_of(text) for text in texts]
+    got = []
+    for tokens, bounds in language_model.split_tokens(pa.array(texts)):
+        words = [t.encode() for t in tokens.to_pylist()]
+        got += [words[first:last] for first, last in zip(bounds, bounds[1:])]
+    assert len(texts) > 3 * language_model.TEXTS_AT_ONCE and got == wanted
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    for flush_at in (50, 500_000):
+        counts = rows_of(language_model.count_tokens(docs, flush_at=flush_at), "token", "n")
+        assert {t.encode(): n for t, n in counts} == Counter(t for tokens in wanted for t in tokens)
+
+
 def test_probabilities_of_all_next_words_add_up_to_one(spark):
     rng = np.random.default_rng(3)
     texts = [" ".join(f"w{int(i)}" for i in rng.zipf(1.4, 50) if i < 500) for _ in range(200)]
